@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.operators import customer_reports, distribution, lines, products, quality
 from tallyspark.operators import customers as cust
-from tallyspark.operators import lines
-from tallyspark.operators import revenue
-from tallyspark.operators import summary
+from tallyspark.operators import refund_reports, revenue, summary, timeseries
 from tallyspark.sources import load_tables, read_table
 
 
@@ -80,3 +79,266 @@ def enriched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving lines with the customer's city and the line total."""
     t = load_tables(spark, tables_dir)
     return lines.enriched_order_lines(t.order_records, t.customers)
+
+
+# -- customer reports -------------------------------------------------------
+
+
+def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, active days, first/last date, units and money."""
+    return customer_reports.customer_lifetime_summary(_order_revenue(spark, tables_dir))
+
+
+def top_customers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest net revenue in each city."""
+    return customer_reports.top_customers_by_city(_order_revenue(spark, tables_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and city: first-time versus returning customers."""
+    return customer_reports.new_vs_returning_customers(_order_revenue(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly first-order cohorts and their activity in later weeks."""
+    return customer_reports.customer_cohort_retention(_order_revenue(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1 to 5 per customer."""
+    lifetime = customer_reports.customer_lifetime_summary(_order_revenue(spark, tables_dir))
+    return customer_reports.rfm_scores(lifetime)
+
+
+def top_customer_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the largest customer's share of gross revenue."""
+    return customer_reports.top_customer_share_daily(_order_revenue(spark, tables_dir))
+
+
+def customer_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One resolved current record per customer id."""
+    return cust.customer_current_records(read_table(spark, tables_dir, "customers"))
+
+
+def customer_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids exported more than once and how their copies disagree."""
+    return cust.customer_id_conflicts(read_table(spark, tables_dir, "customers"))
+
+
+def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City values differing only by case or surrounding blanks."""
+    return cust.city_spelling_variants(read_table(spark, tables_dir, "customers"))
+
+
+# -- products ---------------------------------------------------------------
+
+
+def _dated_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return products.dated_order_skus(t.order_records, t.customers, order_rev)
+
+
+def top_skus_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty products with the highest gross revenue each month."""
+    return products.top_skus_by_month(_dated_skus(spark, tables_dir))
+
+
+def sku_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and gross revenue per product and day."""
+    return products.sku_daily_units(_dated_skus(spark, tables_dir))
+
+
+def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold at several non-negative prices on one batch day."""
+    return products.sku_price_changes(read_table(spark, tables_dir, "order_records"))
+
+
+def sku_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought together in at least twenty baskets."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return products.sku_pair_affinity(t.order_records, t.customers, order_rev)
+
+
+def sku_copurchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of products connected by frequent co-purchase."""
+    return products.sku_copurchase_groups(sku_pair_affinity(spark, tables_dir))
+
+
+def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products by units in one pass over the lines."""
+    t = load_tables(spark, tables_dir)
+    return products.approx_top_skus(t.order_records, t.customers)
+
+
+# -- sales roll-ups and series ----------------------------------------------
+
+
+def monthly_city_channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly roll-up per city and channel."""
+    return summary.monthly_city_channel_sales(_order_revenue(spark, tables_dir))
+
+
+def sales_rollup_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales at four levels of detail in one result."""
+    return summary.sales_rollup_levels(_order_revenue(spark, tables_dir))
+
+
+def channel_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's monthly share of a city's net revenue and orders."""
+    return summary.channel_share_by_city(monthly_city_channel_sales(spark, tables_dir))
+
+
+def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and gross revenue by weekday and hour, per channel."""
+    return summary.hourly_order_profile(_order_revenue(spark, tables_dir))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per number of surviving lines, per channel."""
+    return summary.basket_size_distribution(_order_revenue(spark, tables_dir, with_lines=True))
+
+
+def reconcile_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, the order relation against the summary."""
+    order_rev = _order_revenue(spark, tables_dir)
+    return summary.reconcile_history_summary(order_rev, summary.daily_city_sales(order_rev))
+
+
+def refund_rate_by_city_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of gross revenue refunded, per city and channel."""
+    return summary.refund_rate_by_city_channel(_order_revenue(spark, tables_dir))
+
+
+def day_over_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city-channel day's net next to the previous calendar day's."""
+    return timeseries.day_over_day_change(_order_revenue(spark, tables_dir))
+
+
+def running_net_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative net revenue per city."""
+    return timeseries.running_net_by_city(_order_revenue(spark, tables_dir))
+
+
+def seven_day_moving_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day moving average of daily net per city."""
+    return timeseries.seven_day_moving_net(_order_revenue(spark, tables_dir))
+
+
+def net_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-channel days far from their trailing four weeks."""
+    return timeseries.net_revenue_anomalies(_order_revenue(spark, tables_dir))
+
+
+def daily_net_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day net revenue forecast per city and channel."""
+    return timeseries.daily_net_forecast(_order_revenue(spark, tables_dir))
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank percentiles of order gross per city."""
+    return distribution.order_value_percentiles(_order_revenue(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of order gross per city and month."""
+    return distribution.approx_order_value_quantiles(_order_revenue(spark, tables_dir))
+
+
+def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per summary group, from mergeable sketches."""
+    return distribution.approx_daily_unique_customers(_order_revenue(spark, tables_dir))
+
+
+# -- refunds ----------------------------------------------------------------
+
+
+def negative_net_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose refunds exceed their gross revenue."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return revenue.negative_net_orders(order_rev, t.refunds)
+
+
+def refund_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly refunds per stated reason."""
+    return refund_reports.refund_reason_breakdown(read_table(spark, tables_dir, "refunds"))
+
+
+def refund_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from order creation to each refund."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return refund_reports.refund_delay_distribution(order_rev, t.refunds)
+
+
+def refunds_on_unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds of orders that never arrived as paid."""
+    t = load_tables(spark, tables_dir)
+    return refund_reports.refunds_on_unpaid_orders(t.refunds, t.order_records)
+
+
+def refunds_after_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds created after their order's scheduled daily run."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return refund_reports.refunds_after_batch_run(order_rev, t.refunds)
+
+
+def batches_needing_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch days whose published summary is stale because of late refunds."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
+    return refund_reports.batches_needing_rerun(order_rev, t.refunds)
+
+
+# -- data quality -------------------------------------------------------------
+
+
+def batch_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, records and paid records per calendar day."""
+    return quality.batch_completeness_check(read_table(spark, tables_dir, "order_records"))
+
+
+def payment_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and basket value per batch day and status."""
+    return quality.payment_status_breakdown(read_table(spark, tables_dir, "order_records"))
+
+
+def audit_key_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and not-null violations in the inputs."""
+    t = load_tables(spark, tables_dir)
+    return quality.audit_key_constraints(t.customers, t.refunds, t.order_records)
+
+
+def duplicate_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids delivered more than once in a batch."""
+    return quality.duplicate_order_records(read_table(spark, tables_dir, "order_records"))
+
+
+def order_ids_in_several_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids delivered on more than one batch day."""
+    return quality.order_ids_in_several_batches(read_table(spark, tables_dir, "order_records"))
+
+
+def invalid_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose creation time cannot be read."""
+    t = load_tables(spark, tables_dir)
+    return revenue.invalid_created_at(t.order_records, t.customers)
+
+
+def late_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records created on another day than their file's, by lag."""
+    return quality.late_order_records(read_table(spark, tables_dir, "order_records"))
+
+
+def line_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, paid lines kept, rejected or lost to missing values."""
+    return lines.line_validity_report(read_table(spark, tables_dir, "order_records"))
+
+
+def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid paid lines dropped for an unknown, inactive or missing customer."""
+    t = load_tables(spark, tables_dir)
+    return quality.unmatched_order_lines(t.order_records, t.customers)
