@@ -25,7 +25,7 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.01")) if v == v.quantize(decimal.Decimal("0.01")) else v
     if isinstance(v, (list, tuple)):
