@@ -620,3 +620,35 @@ SELECT batch_date,
 FROM l WHERE l.customer_id IS NULL OR l.customer_id NOT IN (SELECT customer_id FROM act)
 GROUP BY 1, 2
 """
+
+# -- jobs: the rows they return or leave in history -------------------------------------
+
+DAILY_BATCH_RUN_SQL = f"SELECT * FROM ({DAILY_CITY_SALES_SQL}) WHERE batch_date = DATE '2025-09-15'"
+SCHEDULED_PREVIOUS_DAY_RUN_SQL = DAILY_BATCH_RUN_SQL
+BACKFILL_BATCHES_SQL = DAILY_CITY_SALES_SQL
+RERUN_BATCH_REPLACE_SQL = DAILY_CITY_SALES_SQL
+RERUN_BATCH_APPEND_SQL = f"""
+SELECT *, CAST(CASE WHEN batch_date = DATE '2025-09-20' THEN 3 ELSE 1 END AS BIGINT) AS copies
+FROM ({DAILY_CITY_SALES_SQL})
+"""
+HISTORY_ORDER_COUNT_SQL = f"SELECT CAST(COUNT(*) AS BIGINT) AS orders FROM {OR}"
+HISTORY_LATEST_ROWS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, batch_date, date, city, channel, orders_count, unique_customers,
+  items_sold, gross_revenue_eur, refunds_eur, net_revenue_eur
+FROM (SELECT *, row_number() OVER (ORDER BY date DESC, city, channel, batch_date) AS rank
+      FROM ({DAILY_CITY_SALES_SQL}))
+WHERE rank <= 5
+"""
+EXPORT_SUMMARY_CSV_SQL = f"""
+WITH s AS ({DAILY_CITY_SALES_SQL})
+SELECT DISTINCT batch_date, CAST(0 AS BIGINT) AS line_no,
+  'date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur' AS line
+FROM s
+UNION ALL
+SELECT batch_date,
+  CAST(row_number() OVER (PARTITION BY batch_date ORDER BY date, city, channel) AS BIGINT),
+  strftime(date, '%Y-%m-%d') || ';' || city || ';' || channel || ';' || orders_count || ';' ||
+  unique_customers || ';' || items_sold || ';' || CAST(gross_revenue_eur AS VARCHAR) || ';' ||
+  CAST(refunds_eur AS VARCHAR) || ';' || CAST(net_revenue_eur AS VARCHAR)
+FROM s
+"""

@@ -7,12 +7,27 @@ in ``tallyspark.operators`` and ``tallyspark.plans``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyspark.operators import customer_reports, distribution, lines, products, quality
 from tallyspark.operators import customers as cust
 from tallyspark.operators import refund_reports, revenue, summary, timeseries
+from tallyspark.plans import daily as jobs
+from tallyspark.plans import history
+from tallyspark.plans.history import OutputLayout
+from tallyspark.session import work_dir
 from tallyspark.sources import load_tables, read_table
+from tallyspark.sources import order_files as raw
+
+# Parameters of the named job queries when none is given: the batch day the
+# daily run processes, the day rerun after a backfill, and the run date of the
+# scheduled entry point.  Deployments pass their own.
+EXAMPLE_BATCH_DAY = dt.date(2025, 9, 15)
+EXAMPLE_RERUN_DAY = dt.date(2025, 9, 20)
+EXAMPLE_RUN_DATE = dt.date(2025, 9, 16)
 
 
 def _order_revenue(spark: SparkSession, tables_dir: str, duplicates: str = "merge", **kw) -> DataFrame:
@@ -342,3 +357,132 @@ def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid paid lines dropped for an unknown, inactive or missing customer."""
     t = load_tables(spark, tables_dir)
     return quality.unmatched_order_lines(t.order_records, t.customers)
+
+
+# -- raw day files -------------------------------------------------------------
+
+
+def parse_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order records from the latest valid delivery of each raw file."""
+    return raw.parse_order_files(read_table(spark, tables_dir, "order_files"))
+
+
+def order_files_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files that are not a JSON array of orders, with the reason."""
+    return raw.order_files_quarantine(read_table(spark, tables_dir, "order_files"))
+
+
+def file_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each raw file landed and how often it was delivered."""
+    return raw.file_delivery_latency(read_table(spark, tables_dir, "order_files"))
+
+
+def order_files_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unexpected, missing and mistyped keys in raw order objects."""
+    return raw.order_files_schema_drift(read_table(spark, tables_dir, "order_files"))
+
+
+def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds whose order is in no order record and no readable raw file."""
+    t = load_tables(spark, tables_dir, with_files=True)
+    return quality.orphan_refunds(t.refunds, t.order_records, raw.parse_order_files(t.order_files))
+
+
+# -- jobs writing history ------------------------------------------------------
+
+
+def _layout(spark: SparkSession, name: str) -> OutputLayout:
+    return OutputLayout(work_dir(spark, name))
+
+
+def daily_batch_run(spark: SparkSession, tables_dir: str, day: dt.date | str = EXAMPLE_BATCH_DAY,
+                    duplicates: str = "merge") -> DataFrame:
+    """Run the daily job for one batch day into a fresh output folder."""
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, "daily_batch_run")
+    return jobs.daily_batch_run(spark, t.order_records, t.customers, t.refunds, out, day, duplicates)
+
+
+def scheduled_previous_day_run(spark: SparkSession, tables_dir: str,
+                               run_date: dt.date | str | None = EXAMPLE_RUN_DATE) -> DataFrame:
+    """The scheduled entry point: process the day before the run date."""
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, "scheduled_run")
+    return jobs.scheduled_previous_day_run(spark, t.order_records, t.customers, t.refunds, out, run_date)
+
+
+def backfill_batches(spark: SparkSession, tables_dir: str, duplicates: str = "merge") -> DataFrame:
+    """Process every batch day into a fresh output folder."""
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, "backfill")
+    return jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, "replace_batch", duplicates)
+
+
+def _backfill_then_rerun(spark: SparkSession, tables_dir: str, mode: str, name: str) -> OutputLayout:
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, name)
+    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, mode, "merge", resume=False)
+    for _ in range(2):
+        jobs.daily_batch_run(spark, t.order_records, t.customers, t.refunds, out, EXAMPLE_RERUN_DAY, "merge", mode)
+    return out
+
+
+def rerun_batch_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill, then rerun one batch twice replacing it: history holds it once."""
+    out = _backfill_then_rerun(spark, tables_dir, "replace_batch", "rerun_replace")
+    return history.read_history(spark, out.daily_city_sales).select(*jobs.SUMMARY_COLUMNS)
+
+
+def rerun_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill, then rerun one batch twice appending: its history rows repeat."""
+    out = _backfill_then_rerun(spark, tables_dir, "append", "rerun_append")
+    rows = history.read_history(spark, out.daily_city_sales).select(*jobs.SUMMARY_COLUMNS)
+    return rows.groupBy(*jobs.SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _backfilled(spark: SparkSession, tables_dir: str, name: str) -> OutputLayout:
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, name)
+    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, "append", "merge", resume=False)
+    return out
+
+
+def history_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the orders history after a full backfill."""
+    out = _backfilled(spark, tables_dir, "history_count")
+    return history.read_history(spark, out.orders_clean).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def history_latest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most recent rows of the summary history."""
+    out = _backfilled(spark, tables_dir, "history_latest")
+    rows = history.read_history(spark, out.daily_city_sales)
+    w = Window.orderBy(F.desc("date"), "city", "channel", "batch_date")
+    return (
+        rows.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= 5)
+        .select(F.col("rank").cast("int").alias("rank"), *jobs.SUMMARY_COLUMNS)
+    )
+
+
+def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch's published summary file, one row per line."""
+    out = _backfilled(spark, tables_dir, "export_summary")
+    return history.read_summary_csv(spark, out)
+
+
+def daily_batch_run_from_files(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """The daily job from raw files of one day (default: the first day with files)."""
+    t = load_tables(spark, tables_dir, with_files=True)
+    if day is None:
+        first = t.order_files.select(F.min(raw.file_day("file_name"))).first()[0]
+        day = first
+    out = _layout(spark, "daily_from_files")
+    return jobs.daily_batch_run_from_files(spark, t.order_files, t.customers, t.refunds, out, day)
+
+
+def order_files_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries of all raw files at once, unreadable files quarantined."""
+    t = load_tables(spark, tables_dir, with_files=True)
+    out = _layout(spark, "order_files_backfill")
+    return jobs.order_files_backfill(spark, t.order_files, t.customers, t.refunds, out)
