@@ -30,6 +30,8 @@ from tallyspark.schemas import SUMMARY_COLUMNS, SUMMARY_CSV_HEADER
 
 HISTORY_MODES = ("append", "replace_batch")
 
+MANIFEST_SCHEMA = "batch_date date, run_id string, completed_at timestamp_ntz"
+
 
 @dataclass(frozen=True)
 class OutputLayout:
@@ -223,4 +225,4 @@ def completed_batches(spark: SparkSession, out: OutputLayout) -> set[dt.date]:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return set()
-    return present_batches(spark.read.parquet(out.manifest))
+    return present_batches(spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest))
