@@ -204,3 +204,78 @@ def order_files_backfill(
     return backfill_batches(
         spark, records, customers, refunds, out, "append", "merge", days_per_commit, resume=False
     )
+
+
+def orders_as_of_run(records: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The order relation as each batch's scheduled run saw it.
+
+    Refund totals count only the refunds created at or before the run of the
+    order's batch (the next day at 06:00).
+    """
+    from tallyspark.operators.refund_reports import refunds_as_of_run
+
+    orders = order_revenue(records, customers, refunds)
+    at_run = refunds_as_of_run(orders.select("batch_date", "order_id"), refunds).select(
+        "batch_date", "order_id", "refunds_at_run"
+    )
+    return (
+        orders.join(at_run, ["batch_date", "order_id"], "left")
+        .withColumn("refunds_amount", F.coalesce("refunds_at_run", F.lit(0)).cast("decimal(38,2)"))
+        .withColumn("net_revenue", (F.col("gross_revenue") + F.col("refunds_amount")).cast("decimal(38,2)"))
+        .select(*orders.columns)
+    )
+
+
+def restate_refunds(
+    spark: SparkSession, refunds: DataFrame, out: OutputLayout, restated: DataFrame
+) -> None:
+    """Apply restated refund totals to the history of the affected batches.
+
+    ``restated`` holds ``(batch_date, order_id, refunds_now)``.  The orders of
+    each affected batch are read from history, the changed orders get their
+    new refund total and net revenue, and the batch's partition of both
+    history tables is replaced; other batches' files are left untouched.
+    The updated rows are checkpointed before the partitions they were read
+    from are overwritten.
+    """
+    affected = sorted(h.present_batches(restated))
+    if not affected:
+        return
+    current = h.read_history(spark, out.orders_clean).where(F.col("batch_date").isin(affected))
+    changes = restated.select("batch_date", "order_id", F.col("refunds_now").alias("_now"))
+    updated = (
+        current.join(changes, ["batch_date", "order_id"], "left")
+        .withColumn("refunds_amount", F.coalesce("_now", "refunds_amount").cast("decimal(38,2)"))
+        .withColumn("net_revenue", (F.col("gross_revenue") + F.col("refunds_amount")).cast("decimal(38,2)"))
+        .select(*current.columns)
+        .checkpoint(eager=True)
+    )
+    summary = daily_city_sales(updated).checkpoint(eager=True)
+    h.write_partitioned(updated, out.orders_clean, affected, "replace_batch")
+    h.write_partitioned(summary, out.daily_city_sales, affected, "replace_batch")
+    h.write_summary_csv(summary, out, affected)
+
+
+def backfill_and_restate(
+    spark: SparkSession,
+    records: DataFrame,
+    customers: DataFrame,
+    refunds: DataFrame,
+    out: OutputLayout,
+) -> DataFrame:
+    """Publish history as of each batch's run, then restate it with late refunds.
+
+    Returns the restated orders: gross revenue, refunds at the run and now,
+    and net revenue at the run and now.
+    """
+    from tallyspark.operators.refund_reports import refund_restatement
+
+    checkpoint_dir(spark)
+    days = batch_days(records)
+    as_run = orders_as_of_run(records, customers, refunds).checkpoint(eager=True)
+    summary = daily_city_sales(as_run).checkpoint(eager=True)
+    h.write_partitioned(as_run, out.orders_clean, days, "replace_batch")
+    h.write_partitioned(summary, out.daily_city_sales, days, "replace_batch")
+    restated = refund_restatement(order_revenue(records, customers, refunds), refunds).checkpoint(eager=True)
+    restate_refunds(spark, refunds, out, restated)
+    return restated

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators import customer_reports, distribution, lines, products, quality
+from tallyspark.operators import customer_reports, distribution, lines, models, products, quality
 from tallyspark.operators import customers as cust
 from tallyspark.operators import refund_reports, revenue, summary, timeseries
 from tallyspark.plans import daily as jobs
@@ -486,3 +486,30 @@ def order_files_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir, with_files=True)
     out = _layout(spark, "order_files_backfill")
     return jobs.order_files_backfill(spark, t.order_files, t.customers, t.refunds, out)
+
+
+# -- models --------------------------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural customer segments (k-means over frequency, basket, refund share)."""
+    return models.customer_segments_kmeans(_order_revenue(spark, tables_dir))
+
+
+def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund probability of recent paid orders, trained on earlier days."""
+    t = load_tables(spark, tables_dir)
+    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds, with_lines=True)
+    return models.refund_risk_model(order_rev, t.refunds)
+
+
+def refund_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose refund total changed after their daily run, restated in history.
+
+    Runs a backfill whose history holds the refunds known at each batch's
+    scheduled run, then restates the changed orders and their batches'
+    summaries with all refunds, and returns the restated orders.
+    """
+    t = load_tables(spark, tables_dir)
+    out = _layout(spark, "refund_restatement")
+    return jobs.backfill_and_restate(spark, t.order_records, t.customers, t.refunds, out)
