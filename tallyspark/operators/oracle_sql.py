@@ -652,3 +652,96 @@ SELECT batch_date,
   CAST(refunds_eur AS VARCHAR) || ';' || CAST(net_revenue_eur AS VARCHAR)
 FROM s
 """
+
+# -- raw day files ----------------------------------------------------------------------------
+
+_LATEST_FILES = """
+SELECT * FROM order_files
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC) = 1
+"""
+
+_CHECKED_FILES = f"""
+SELECT *,
+  CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+       WHEN json_type(body::JSON) <> 'ARRAY'
+         OR NOT COALESCE(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+       THEN 'not_an_array' END AS reason
+FROM ({_LATEST_FILES})
+"""
+
+ORDER_FILES_QUARANTINE_SQL = f"""
+SELECT file_name, received_at, CAST(length(body) AS BIGINT) AS body_chars, reason
+FROM ({_CHECKED_FILES}) WHERE reason IS NOT NULL
+"""
+
+_ORDER_OBJECTS = f"""
+SELECT file_name, unnest(json_extract(body, '$[*]')) AS o,
+  CAST(unnest(range(CAST(json_array_length(body) AS BIGINT))) AS BIGINT) AS order_seq
+FROM ({_CHECKED_FILES}) WHERE reason IS NULL
+"""
+
+_QTY_TEXT = "trim(json_extract_string(i, '$.qty'))"
+
+PARSE_ORDER_FILES_SQL = f"""
+SELECT json_extract_string(o, '$.order_id') AS order_id,
+  json_extract_string(o, '$.customer_id') AS customer_id,
+  json_extract_string(o, '$.channel') AS channel,
+  json_extract_string(o, '$.created_at') AS created_at,
+  json_extract_string(o, '$.payment_status') AS payment_status,
+  CASE WHEN json_type(o, '$.items') = 'ARRAY' THEN
+    list_transform(json_extract(o, '$.items[*]'), lambda i: {{
+      'sku': json_extract_string(i, '$.sku'),
+      'qty': CASE WHEN regexp_full_match({_QTY_TEXT}, '-?[0-9]+') THEN TRY_CAST({_QTY_TEXT} AS BIGINT) END,
+      'unit_price': TRY_CAST(json_extract_string(i, '$.unit_price') AS DECIMAL(12,2))}})
+  END AS items,
+  CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE) AS batch_date,
+  file_name, order_seq
+FROM ({_ORDER_OBJECTS})
+"""
+
+ORDER_FILES_BACKFILL_SQL = daily_city_sales_sql(order_revenue_sql(PARSE_ORDER_FILES_SQL))
+
+DAILY_BATCH_RUN_FROM_FILES_SQL = f"""
+SELECT * FROM ({ORDER_FILES_BACKFILL_SQL})
+WHERE batch_date = (SELECT MIN(CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE))
+                    FROM order_files)
+"""
+
+ORPHAN_REFUNDS_SQL = f"""
+SELECT refund_id, order_id, amount, reason, created_at FROM refunds
+WHERE order_id NOT IN (SELECT order_id FROM order_records WHERE order_id IS NOT NULL)
+  AND order_id NOT IN (SELECT order_id FROM ({PARSE_ORDER_FILES_SQL}) WHERE order_id IS NOT NULL)
+"""
+
+FILE_DELIVERY_LATENCY_SQL = """
+SELECT file_name, CAST(regexp_extract(file_name, '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS file_day,
+  CAST(COUNT(*) AS BIGINT) AS deliveries, CAST(COUNT(DISTINCT body) AS BIGINT) AS distinct_bodies,
+  MIN(received_at) AS first_received, MAX(received_at) AS last_received,
+  CAST(floor((epoch_us(MIN(received_at)) - epoch_us(CAST(CAST(regexp_extract(file_name,
+    '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS TIMESTAMP) + INTERVAL 30 HOUR)) / 3600000000.0) AS INTEGER)
+    AS hours_late
+FROM order_files GROUP BY file_name
+"""
+
+ORDER_FILES_SCHEMA_DRIFT_SQL = f"""
+WITH obj AS (SELECT o, json_keys(o) AS k FROM ({_ORDER_OBJECTS})),
+  items AS (SELECT unnest(json_extract(o, '$.items[*]')) AS i FROM obj WHERE json_type(o, '$.items') = 'ARRAY'),
+  it AS (SELECT i, json_keys(i) AS k FROM items WHERE json_type(i) = 'OBJECT'),
+  issues AS (
+    SELECT 'order' AS level, unnest(list_distinct(list_filter(k, lambda x: NOT list_contains(
+      ['order_id', 'customer_id', 'channel', 'created_at', 'payment_status', 'items'], x)))) AS key_name,
+      'unexpected' AS issue FROM obj
+    UNION ALL
+    SELECT 'order', unnest(list_filter(['order_id', 'customer_id', 'channel', 'created_at', 'payment_status', 'items'],
+      lambda x: NOT list_contains(k, x))), 'missing' FROM obj
+    UNION ALL
+    SELECT 'item', unnest(list_distinct(list_filter(k, lambda x: NOT list_contains(['sku', 'qty', 'unit_price'], x)))),
+      'unexpected' FROM it
+    UNION ALL
+    SELECT 'item', unnest(list_filter(['sku', 'qty', 'unit_price'], lambda x: NOT list_contains(k, x))), 'missing' FROM it
+    UNION ALL
+    SELECT 'item', 'qty', 'string_number' FROM it WHERE json_type(i, '$.qty') = 'VARCHAR'
+    UNION ALL
+    SELECT 'item', 'unit_price', 'string_number' FROM it WHERE json_type(i, '$.unit_price') = 'VARCHAR')
+SELECT level, key_name, issue, CAST(COUNT(*) AS BIGINT) AS objects FROM issues GROUP BY 1, 2, 3
+"""

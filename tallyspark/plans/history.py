@@ -64,49 +64,53 @@ class OutputLayout:
         return f"{self.root}/quarantine"
 
 
-def batch_partition(path: str, batch: dt.date) -> str:
-    return f"{path}/batch_date={batch.isoformat()}"
+def batch_partition(path: str, batch, key: str = "batch_date") -> str:
+    value = batch.isoformat() if isinstance(batch, dt.date) else str(batch)
+    return f"{path}/{key}={value}"
 
 
-def present_batches(df: DataFrame) -> set[dt.date]:
-    """Batch days holding at least one row (one row per batch reaches the driver)."""
-    return {r[0] for r in df.select("batch_date").distinct().collect()}
+def present_batches(df: DataFrame, key: str = "batch_date") -> set:
+    """Values of ``key`` holding at least one row (one row per value reaches the driver)."""
+    return {r[0] for r in df.select(key).distinct().collect()}
 
 
 def write_partitioned(
     df: DataFrame,
     path: str,
-    batches: list[dt.date],
+    batches: list,
     mode: str,
     fmt: str = "parquet",
+    key: str = "batch_date",
     **options: str,
 ) -> None:
-    """Write ``df`` partitioned by ``batch_date`` for the given batches.
+    """Write ``df`` partitioned by ``key`` (the batch day) for the given values.
 
     ``append`` adds files.  ``replace_batch`` overwrites the partitions of
-    ``batches`` with dynamic partition overwrite; a batch without rows is
+    ``batches`` with dynamic partition overwrite; a value without rows is
     overwritten with an empty result, so a rerun that produces nothing leaves
     none of the batch's old rows.
     """
     if mode not in HISTORY_MODES:
         raise ValueError(f"history mode must be one of {HISTORY_MODES}, got {mode!r}")
-    writer_df = df.repartition("batch_date")
+    writer_df = df.repartition(key)
     if mode == "append":
-        writer_df.write.mode("append").partitionBy("batch_date").format(fmt).options(**options).save(path)
+        writer_df.write.mode("append").partitionBy(key).format(fmt).options(**options).save(path)
         return
-    present = present_batches(df) if batches else set()
+    present = present_batches(df, key) if batches else set()
     if present:
         (
             writer_df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
+            .partitionBy(key)
             .format(fmt)
             .options(**options)
             .save(path)
         )
     for batch in sorted(set(batches) - present):
-        empty = df.where(F.lit(False)).drop("batch_date")
-        empty.coalesce(1).write.mode("overwrite").format(fmt).options(**options).save(batch_partition(path, batch))
+        empty = df.where(F.lit(False)).drop(key)
+        empty.coalesce(1).write.mode("overwrite").format(fmt).options(**options).save(
+            batch_partition(path, batch, key)
+        )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,9 @@ nor repeats a row:
   micro-batch touched, replacing those partitions of the summary table.
 * ``hourly_orders_stream`` counts orders per creation hour with a watermark
   and closes each hour after a lateness allowance.
+* ``order_files_ingest_stream`` parses raw day files as they land into a
+  records table and a quarantine table, both partitioned by file name, so a
+  redelivered file replaces its earlier records (or quarantine entry).
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from tallyspark.operators.lines import paid_records, rejected_items
 from tallyspark.operators.revenue import order_revenue
 from tallyspark.operators.summary import daily_city_sales
 from tallyspark.plans import history as h
-from tallyspark.schemas import ORDER_RECORDS, REFUNDS, SUMMARY_COLUMNS
+from tallyspark.schemas import ORDER_FILES, ORDER_RECORDS, REFUNDS, SUMMARY_COLUMNS
+from tallyspark.sources.order_files import latest_deliveries, parse_order_files, with_validation
 
 
 def read_record_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -254,3 +258,50 @@ def hourly_orders_stream(
     query = writer.start()
     _run(query, available_now)
     return query
+
+
+# -- raw day files ---------------------------------------------------------------------------
+
+
+def read_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw order-file deliveries landing as Parquet files, as a stream."""
+    reader = spark.readStream.schema(ORDER_FILES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
+
+
+def order_files_ingest_stream(
+    deliveries: DataFrame, records_out: str, quarantine_out: str, checkpoint: str, available_now: bool = True
+):
+    """Parse raw day files as they land, exactly once, latest delivery winning.
+
+    Per micro-batch, each file name's latest delivery is validated; the file's
+    partition of the records table is replaced by its parsed records (none
+    when invalid) and its partition of the quarantine table by its
+    quarantine row (none when valid).  Replacing partitions is idempotent, so
+    a replayed micro-batch writes the same result.
+    """
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        latest = with_validation(latest_deliveries(batch)).checkpoint(eager=True)
+        names = sorted(present_batches_of(latest))
+        if not names:
+            return
+        records = parse_order_files(latest.select("file_name", "received_at", "body"))
+        quarantined = latest.where(F.col("reason").isNotNull()).select(
+            "file_name", "received_at", F.length("body").cast("bigint").alias("body_chars"), "reason"
+        )
+        h.write_partitioned(records, records_out, names, "replace_batch", key="file_name")
+        h.write_partitioned(quarantined, quarantine_out, names, "replace_batch", key="file_name")
+
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    _run(query, available_now)
+    return query
+
+
+def present_batches_of(files: DataFrame) -> set:
+    return h.present_batches(files, "file_name")
