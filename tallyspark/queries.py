@@ -172,8 +172,7 @@ def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs bought together in at least twenty baskets."""
     t = load_tables(spark, tables_dir)
-    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
-    return products.sku_pair_affinity(t.order_records, t.customers, order_rev)
+    return products.sku_pair_affinity(t.order_records, t.customers)
 
 
 def sku_copurchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

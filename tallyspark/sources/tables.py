@@ -18,9 +18,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one or two large row groups is read by one or two tasks,
+    which would then also do all the per-record work.  Such a scan is
+    round-robin repartitioned to the default parallelism; filters and column
+    pruning still reach the scan underneath.  A large table already has more
+    input partitions than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one input table with its declared schema.
+
+    The order records, the widest table and the one every job starts from, are
+    spread over the session's cores when the files give too few partitions.
+    """
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name == "order_records" else df
 
 
 @dataclass(frozen=True)
