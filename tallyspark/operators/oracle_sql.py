@@ -694,7 +694,7 @@ SELECT json_extract_string(o, '$.order_id') AS order_id,
       'qty': CASE WHEN regexp_full_match({_QTY_TEXT}, '-?[0-9]+') THEN TRY_CAST({_QTY_TEXT} AS BIGINT) END,
       'unit_price': TRY_CAST(json_extract_string(i, '$.unit_price') AS DECIMAL(12,2))}})
   END AS items,
-  CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE) AS batch_date,
+  CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[_.]', 1) AS DATE) AS batch_date,
   file_name, order_seq
 FROM ({_ORDER_OBJECTS})
 """
@@ -703,7 +703,7 @@ ORDER_FILES_BACKFILL_SQL = daily_city_sales_sql(order_revenue_sql(PARSE_ORDER_FI
 
 DAILY_BATCH_RUN_FROM_FILES_SQL = f"""
 SELECT * FROM ({ORDER_FILES_BACKFILL_SQL})
-WHERE batch_date = (SELECT MIN(CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE))
+WHERE batch_date = (SELECT MIN(CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[_.]', 1) AS DATE))
                     FROM order_files)
 """
 
@@ -714,11 +714,11 @@ WHERE order_id NOT IN (SELECT order_id FROM order_records WHERE order_id IS NOT
 """
 
 FILE_DELIVERY_LATENCY_SQL = """
-SELECT file_name, CAST(regexp_extract(file_name, '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS file_day,
+SELECT file_name, CAST(regexp_extract(file_name, '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})[_.]', 1) AS DATE) AS file_day,
   CAST(COUNT(*) AS BIGINT) AS deliveries, CAST(COUNT(DISTINCT body) AS BIGINT) AS distinct_bodies,
   MIN(received_at) AS first_received, MAX(received_at) AS last_received,
   CAST(floor((epoch_us(MIN(received_at)) - epoch_us(CAST(CAST(regexp_extract(file_name,
-    '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS TIMESTAMP) + INTERVAL 30 HOUR)) / 3600000000.0) AS INTEGER)
+    '^orders_([0-9]{4}-[0-9]{2}-[0-9]{2})[_.]', 1) AS DATE) AS TIMESTAMP) + INTERVAL 30 HOUR)) / 3600000000.0) AS INTEGER)
     AS hours_late
 FROM order_files GROUP BY file_name
 """

@@ -174,7 +174,8 @@ def daily_batch_run_from_files(
     does in ``merge`` mode, with history appended.
     """
     day = as_date(day)
-    day_files = files.where(F.col("file_name").startswith(f"orders_{day.isoformat()}_"))
+    stem = f"orders_{day.isoformat()}"
+    day_files = files.where(F.col("file_name").startswith(stem + "_") | (F.col("file_name") == stem + ".json"))
     checked = with_validation(latest_deliveries(day_files)).select("file_name", "reason").collect()
     if not checked:
         raise BatchInputMissing(f"no order files for day {day.isoformat()}")
