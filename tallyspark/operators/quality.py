@@ -169,7 +169,8 @@ def unmatched_order_lines(records: DataFrame, customers: DataFrame) -> DataFrame
     """Valid paid lines dropped because their customer is missing, unknown or inactive.
 
     Lines are measured inside each record with array functions, so baskets
-    are not exploded; records are joined to one status row per customer id.
+    are not exploded; the measures are summed per batch and customer and then
+    joined to one status row per customer id.
     """
     status = customers.groupBy("customer_id").agg(
         F.bool_or(active_flag("is_active")).alias("_active")
@@ -190,7 +191,15 @@ def unmatched_order_lines(records: DataFrame, customers: DataFrame) -> DataFrame
             ),
         ).alias("_amount"),
     ).where(F.col("_lines") > 0)
-    joined = per_record.join(status, "customer_id", "left").where(
+    # Summed per batch and customer before the join, so a customer holding a
+    # large share of the records is one row per batch day.
+    per_customer = per_record.groupBy("batch_date", "customer_id").agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum("_units").alias("_units"),
+        F.sum("_qty_n").alias("_qty_n"),
+        F.sum("_amount").alias("_amount"),
+    )
+    joined = per_customer.join(status, "customer_id", "left").where(
         ~F.coalesce(F.col("_active"), F.lit(False))
     )
     reason = (

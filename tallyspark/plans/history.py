@@ -92,7 +92,9 @@ def write_partitioned(
     """
     if mode not in HISTORY_MODES:
         raise ValueError(f"history mode must be one of {HISTORY_MODES}, got {mode!r}")
-    writer_df = df.repartition(key)
+    # Rebalance on the partition key: adaptive execution packs small batches
+    # into one file and splits a large batch over several tasks and files.
+    writer_df = df.hint("rebalance", key)
     if mode == "append":
         writer_df.write.mode("append").partitionBy(key).format(fmt).options(**options).save(path)
         return
@@ -187,13 +189,16 @@ def read_summary_csv(spark: SparkSession, out: OutputLayout) -> DataFrame:
 def write_rejects_csv(rejects: DataFrame, out: OutputLayout, batches: list[dt.date]) -> None:
     """Write each batch's rejected lines as ``;`` CSV with a header.
 
-    A batch without rejects gets no CSV rows and its older rejects are
-    cleared (its folder is overwritten with an empty, header-less result).
+    Each batch gets one folder; a small batch is one file, a large one is
+    split over several part files (each with the header) so no single task
+    writes a whole day.  A batch without rejects gets no CSV rows and its
+    older rejects are cleared (its folder is overwritten with an empty,
+    header-less result).
     """
     present = present_batches(rejects) if batches else set()
     if present:
         (
-            rejects.repartition("batch_date")
+            rejects.hint("rebalance", "batch_date")
             .sortWithinPartitions("batch_date", "file_name", "order_seq", "item_pos")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
