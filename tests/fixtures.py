@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.schemas import CUSTOMERS, ORDER_RECORDS, REFUNDS
 
+__all__ = ["CUSTOMERS", "ORDER_RECORDS", "REFUNDS"]
+
 DAY = dt.date(2025, 3, 1)
 FILE = "orders_2025-03-01_00.json"
 
