@@ -227,11 +227,16 @@ def record_completed(spark: SparkSession, out: OutputLayout, batches: list[dt.da
     )
 
 
-def completed_batches(spark: SparkSession, out: OutputLayout) -> set[dt.date]:
-    """Batches recorded as complete; an absent manifest means none."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(out.manifest)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    return bool(fs.exists(hadoop_path))
+
+
+def completed_batches(spark: SparkSession, out: OutputLayout) -> set[dt.date]:
+    """Batches recorded as complete; an absent manifest means none."""
+    if not path_exists(spark, out.manifest):
         return set()
     return present_batches(spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest))

@@ -11,7 +11,8 @@ nor repeats a row:
   ``applyInPandasWithState``; its state is bounded by batch day (a watermark on
   the batch day drops a day's state once a later day has arrived).
 * ``refund_totals_stream`` maintains per-order refund totals with a streaming
-  aggregate (state per order id) and publishes them with ``foreachBatch``.
+  aggregate (state per order id) and upserts the changed orders into a
+  hash-bucketed table with ``foreachBatch``.
 * ``daily_city_sales_stream`` stages each micro-batch's records idempotently
   (one folder per epoch) and recomputes the summary of the batch days the
   micro-batch touched, replacing those partitions of the summary table.
@@ -145,12 +146,21 @@ def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, availab
 # -- refund totals ---------------------------------------------------------------------
 
 
-def refund_totals_stream(refunds: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """Keep per-order refund totals current; each micro-batch rewrites the table.
+TOTAL_BUCKETS = 64
 
-    The streaming aggregate holds one state row per order id; in ``complete``
-    mode every trigger emits all totals and ``foreachBatch`` replaces the
-    table, an idempotent write, so a replayed epoch rewrites the same rows.
+
+def refund_totals_stream(
+    refunds: DataFrame, output: str, checkpoint: str, available_now: bool = True, buckets: int = TOTAL_BUCKETS
+):
+    """Keep per-order refund totals current as refunds stream in.
+
+    A streaming aggregate keeps one state row per order id (in the
+    checkpoint's state store) and, in ``update`` mode, emits per trigger only
+    the orders whose totals changed, with their full current totals.  The
+    result table is partitioned into ``buckets`` by a hash of the order id;
+    each trigger rewrites just the buckets holding changed orders: their
+    current rows minus the changed orders, plus the new totals.  The rewrite
+    is idempotent, so a replayed trigger writes the same rows.
     """
     totals = refunds.groupBy("order_id").agg(
         F.sum("amount").cast("decimal(38,2)").alias("refunds_amount"),
@@ -158,14 +168,30 @@ def refund_totals_stream(refunds: DataFrame, output: str, checkpoint: str, avail
         F.min("created_at").alias("first_refund_at"),
         F.max("created_at").alias("last_refund_at"),
     )
+    spark = refunds.sparkSession
+    columns = ["order_id", "refunds_amount", "refund_rows", "first_refund_at", "last_refund_at"]
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def upsert(changed: DataFrame, epoch_id: int) -> None:
+        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+        touched = sorted(h.present_batches(changed, "bucket"))
+        if not touched:
+            return
+        if h.path_exists(spark, output):
+            current = spark.read.option("basePath", output).parquet(output).where(F.col("bucket").isin(touched))
+            current = current.select(*columns, "bucket")
+        else:
+            current = changed.select(*columns, "bucket").where(F.lit(False))
+        merged = (
+            current.join(changed.select("order_id"), "order_id", "left_anti")
+            .unionByName(changed.select(*columns, "bucket"))
+            .checkpoint(eager=True)
+        )
+        h.write_partitioned(merged, output, touched, "replace_batch", key="bucket")
 
     writer = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(upsert)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -174,6 +200,12 @@ def refund_totals_stream(refunds: DataFrame, output: str, checkpoint: str, avail
     return query
 
 
+def read_refund_totals(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.option("basePath", output).parquet(output).select(
+        "order_id", "refunds_amount", "refund_rows", "first_refund_at", "last_refund_at"
+    )
+
+
 # -- daily city sales --------------------------------------------------------------------
 
 

@@ -72,3 +72,17 @@ def test_summary_stream_matches_batch(spark, scratch_dir):
     got = jobs.read_summary_table(spark, out)
     _same(got, summary.daily_city_sales(revenue.order_revenue(allrecs, customers, refunds)))
     assert history.read_history(spark, out).count() == 6
+
+
+def test_refund_totals_stream_upserts(spark, scratch_dir):
+    refunds = fx.refunds(spark)
+    first, second = refunds.where(F.col("refund_id") <= "RF3"), refunds.where(F.col("refund_id") > "RF3")
+    for i, part in enumerate([first, second]):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"stage{i}"))
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "totals", "ckpt"))
+    _two_runs(
+        scratch_dir,
+        landing,
+        lambda: jobs.refund_totals_stream(jobs.read_refund_stream(spark, landing, 1), out, ckpt, buckets=4),
+    )
+    _same(jobs.read_refund_totals(spark, out), revenue.refunds_per_order(refunds))
