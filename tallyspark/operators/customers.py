@@ -1,4 +1,4 @@
-"""The customer reference: typing the export and choosing active customers."""
+"""Customer master data: typing the export and choosing active customers."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def distinct_customer_rows(customers: DataFrame) -> DataFrame:
 
 
 def read_customers(customers: DataFrame) -> DataFrame:
-    """Typed customer reference: ``is_active`` text read as a boolean.
+    """Typed customer records: ``is_active`` text read as a boolean.
 
     One row per distinct export line.  Text columns stay as stored; the flag is
     true only for ``true`` or ``1`` after trimming and lower-casing.

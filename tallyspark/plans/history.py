@@ -138,7 +138,7 @@ def summary_lines(summary: DataFrame, batches: list[dt.date]) -> DataFrame:
     body = summary.select(
         "batch_date",
         # One window partition per batch day: a day's summary has one row per
-        # date, city and channel, bounded by the reference data.
+        # date, city and channel, bounded by the number of cities and channels.
         F.row_number()
         .over(Window.partitionBy("batch_date").orderBy("date", "city", "channel"))
         .cast("bigint")

@@ -86,7 +86,7 @@ def refunds_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed customer reference, identical export lines once."""
+    """Typed customer records, identical export lines once."""
     return cust.read_customers(read_table(spark, tables_dir, "customers"))
 
 
