@@ -100,7 +100,6 @@ def customer_current_records(customers: DataFrame) -> DataFrame:
         F.min_by(
             F.struct("first_name", "last_name", "email", "city", "is_active"), rank_key
         ).alias("rec"),
-        F.count(F.lit(1)).alias("distinct_lines"),
         (F.count_distinct(F.coalesce("city", F.lit("\u0000"))) > 1).alias("city_conflict"),
         (F.count_distinct("is_active") > 1).alias("flag_conflict"),
     )
