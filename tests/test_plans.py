@@ -43,3 +43,34 @@ def test_paid_filter_reaches_the_scan(spark, small_dir):
 def test_top_k_uses_group_limit(spark, small_dir):
     plan = _plan(queries.top_customers_by_city(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_customer_partition_is_split(spark, medium_dir):
+    """Without a broadcast, adaptive execution splits the wholesale customer's partition."""
+    from tallyspark.operators import revenue
+    from tallyspark.sources import load_tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = load_tables(spark, medium_dir)
+        df = revenue.surviving_record_contributions(t.order_records, t.customers)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
