@@ -73,15 +73,25 @@ def enriched_order_lines(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Surviving lines with the customer's city and the line total.
 
     Surviving: paid record, unit price zero or more, customer id equal to an
-    active customer's id.  The join is an equi-join on ``customer_id``; Catalyst
-    broadcasts the customer side only when its estimated size is under the
-    broadcast threshold, and adaptive execution splits a hot customer's
-    partition when a shuffle join is chosen.
+    active customer's id.  The customer join is done per record, before the
+    basket is exploded, so it moves one row per record rather than one per
+    line; Catalyst broadcasts the customer side only when its estimated size
+    is under the broadcast threshold, and adaptive execution splits a hot
+    customer's partition when a shuffle join is chosen.
     """
-    lines = valid_paid_lines(records)
+    matched = paid_records(records).join(active_customers(customers), "customer_id")
     return (
-        lines.join(active_customers(customers), "customer_id")
-        .select(*LINE_COLUMNS, "city", line_total().alias("line_total"))
+        matched.select(*RECORD_FIELDS, "city", F.posexplode("items").alias("item_pos", "item"))
+        .where(F.col("item.unit_price") >= 0)
+        .select(
+            F.col("item.sku").alias("sku"),
+            F.col("item.qty").alias("qty"),
+            F.col("item.unit_price").alias("unit_price"),
+            *RECORD_FIELDS,
+            "item_pos",
+            "city",
+            line_total("item.qty", "item.unit_price").alias("line_total"),
+        )
     )
 
 
