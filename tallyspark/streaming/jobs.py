@@ -7,9 +7,9 @@ nor repeats a row:
 
 * ``rejected_items_stream`` is stateless and appends to a Parquet file sink,
   whose commit log makes the output exactly-once.
-* ``order_dedup_stream`` keeps the first paid record of each order with
-  ``applyInPandasWithState``; its state is bounded by batch day (a watermark on
-  the batch day drops a day's state once a later day has arrived).
+* ``order_dedup_stream`` keeps the first paid record of each order with a
+  streaming ``min_by`` aggregate; its state is bounded by batch day (a
+  watermark on the batch day drops a day's state once a later day arrived).
 * ``refund_totals_stream`` maintains per-order refund totals with a streaming
   aggregate (state per order id) and upserts the changed orders into a
   hash-bucketed table with ``foreachBatch``.
@@ -25,13 +25,8 @@ nor repeats a row:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark.functions import parse_created_at
 from tallyspark.operators.lines import paid_records, rejected_items
@@ -81,41 +76,23 @@ def rejected_items_stream(records: DataFrame, output: str, checkpoint: str, avai
 
 # -- first paid record per order -------------------------------------------------------
 
-_DEDUP_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
 _RECORD_COLUMNS = [f.name for f in ORDER_RECORDS.fields]
 
 
 def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Emit each paid order once per batch day, its first record in file order.
 
-    Records must arrive in ``(batch_date, file_name, order_seq)`` order.  All
-    of an order's records in one micro-batch are seen together, so the
-    smallest ``(file_name, order_seq)`` among them is its first paid record;
-    later micro-batches only find the state already set.  The state function
-    is defined here so it travels to the Python workers by value.
+    A streaming aggregate keeps, per ``(batch_date, order_id)``, the paid
+    record with the smallest ``(file_name, order_seq)`` (``min_by``, all in
+    the JVM).  A watermark on the batch day (its UTC midnight) drops a day's
+    state once a later day has arrived.  In ``update`` mode each trigger
+    emits the orders it touched; ``foreachBatch`` appends those not emitted
+    by an earlier trigger to the output and records their keys, both under
+    the trigger's epoch, so a replayed trigger rewrites the same folders.
+    Records arrive in ``(batch_date, file_name, order_seq)`` order, so an
+    order's first paid record is in the first trigger that touches it.
     """
-
-    def _first_paid(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Emit an order's first paid record once; drop the state when its day closes."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists and state.get[0]:
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["file_name", "order_seq"], kind="stable")
-        first = rows.iloc[[0]][_RECORD_COLUMNS]
-        state.update((True,))
-        # The day's state may go once the watermark (the latest batch day seen)
-        # moves past this batch day's UTC midnight.
-        day = pd.Timestamp(first["batch_date"].iloc[0]).tz_localize("UTC")
-        state.setTimeoutTimestamp(int(day.timestamp() * 1000) + 1)
-        yield first
-
+    spark = records.sparkSession
     keyed = (
         paid_records(records)
         .where(F.col("order_id").isNotNull())
@@ -123,19 +100,26 @@ def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, availab
         .withColumn("_day_ts", F.timestamp_seconds(F.unix_date("batch_date").cast("bigint") * 86400))
         .withWatermark("_day_ts", "0 seconds")
     )
-    deduped = keyed.groupBy("batch_date", "order_id").applyInPandasWithState(
-        _first_paid,
-        ORDER_RECORDS,
-        _DEDUP_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    firsts = keyed.groupBy("_day_ts", "batch_date", "order_id").agg(
+        F.min_by(F.struct(*_RECORD_COLUMNS), F.struct("file_name", "order_seq")).alias("rec")
     )
+    keys_dir = f"{output}/_emitted_keys"
+
+    def emit(batch: DataFrame, epoch_id: int) -> None:
+        touched = batch.select("batch_date", "order_id", "rec")
+        if h.path_exists(spark, keys_dir):
+            earlier = (
+                spark.read.option("basePath", keys_dir)
+                .parquet(keys_dir)
+                .where(F.col("epoch") < epoch_id)
+                .select("batch_date", "order_id")
+            )
+            touched = touched.join(earlier, ["batch_date", "order_id"], "left_anti")
+        fresh = touched.select("rec.*").checkpoint(eager=True)
+        fresh.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        fresh.select("batch_date", "order_id").write.mode("overwrite").parquet(f"{keys_dir}/epoch={epoch_id}")
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -143,6 +127,11 @@ def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, availab
     return query
 
 
+def read_first_paid_orders(spark: SparkSession, output: str) -> DataFrame:
+    """The deduplicated orders written by ``order_dedup_stream``."""
+    return spark.read.schema(ORDER_RECORDS).parquet(f"{output}/epoch=*")
+
+
 # -- refund totals ---------------------------------------------------------------------
 
 

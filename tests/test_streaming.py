@@ -56,8 +56,7 @@ def test_dedup_stream_keeps_first_paid(spark, scratch_dir):
     allrecs = _land_days(spark, scratch_dir)
     landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "orders", "ckpt"))
     _two_runs(scratch_dir, landing, lambda: jobs.order_dedup_stream(jobs.read_record_stream(spark, landing, 1), out, ckpt))
-    got = spark.read.schema(fx.ORDER_RECORDS).parquet(out)
-    _same(got, revenue.first_paid_records(allrecs))
+    _same(jobs.read_first_paid_orders(spark, out), revenue.first_paid_records(allrecs))
 
 
 def test_summary_stream_matches_batch(spark, scratch_dir):
