@@ -240,3 +240,14 @@ def completed_batches(spark: SparkSession, out: OutputLayout) -> set[dt.date]:
     if not path_exists(spark, out.manifest):
         return set()
     return present_batches(spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest))
+
+
+def register_history_views(spark: SparkSession, out: OutputLayout) -> None:
+    """Register the two history tables as temporary views for SQL.
+
+    ``orders_clean`` and ``daily_city_sales`` can then be queried with
+    ``spark.sql``, e.g. ``SELECT COUNT(*) FROM orders_clean`` or the latest
+    summary rows ``ORDER BY date DESC LIMIT 5``.
+    """
+    read_history(spark, out.orders_clean).createOrReplaceTempView("orders_clean")
+    read_history(spark, out.daily_city_sales).createOrReplaceTempView("daily_city_sales")

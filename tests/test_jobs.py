@@ -101,3 +101,13 @@ def test_scheduled_run_takes_previous_day(spark, scratch_dir):
     assert {r.batch_date for r in got.collect()} == {dt.date(2025, 3, 2)}
     with pytest.raises(daily.BatchInputMissing):
         daily.scheduled_previous_day_run(spark, records, customers, refunds, out, "2025-03-10")
+
+
+def test_history_views_answer_sql(spark, scratch_dir):
+    records, customers, refunds = _inputs(spark)
+    out = OutputLayout(scratch_dir + "/out")
+    daily.backfill_batches(spark, records, customers, refunds, out, "append")
+    history.register_history_views(spark, out)
+    assert spark.sql("SELECT COUNT(*) FROM orders_clean").first()[0] == 16
+    latest = spark.sql("SELECT * FROM daily_city_sales ORDER BY date DESC, city, channel, batch_date LIMIT 5").collect()
+    assert len(latest) == 5 and latest[0].date == fx.DAY
