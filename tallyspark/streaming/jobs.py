@@ -246,26 +246,30 @@ def read_summary_table(spark: SparkSession, output: str) -> DataFrame:
 def hourly_orders_stream(
     records: DataFrame, output: str, checkpoint: str, lateness: str = "2 hours", available_now: bool = True
 ):
-    """Paid records per creation hour, each hour final after ``lateness``.
+    """Paid orders per creation hour, each hour final after ``lateness``.
 
     Creation time is the record's own ``created_at`` (unreadable text is
-    dropped).  Hours close once the watermark passes them; records later than
-    the allowance are not counted, which is the price of bounded state.
+    dropped).  Repeated records of one order are dropped within the
+    watermark (``dropDuplicatesWithinWatermark`` on batch day and order id),
+    then orders are counted per hour window.  Hours close once the watermark
+    passes them; records later than the allowance are not counted, which is
+    the price of bounded state.
     """
     timed = (
         paid_records(records)
+        .where(F.col("order_id").isNotNull())
         .withColumn("created", parse_created_at("created_at").cast("timestamp"))
         .where(F.col("created").isNotNull())
         .withWatermark("created", lateness)
+        .dropDuplicatesWithinWatermark(["batch_date", "order_id"])
     )
     hourly = (
         timed.groupBy(F.window("created", "1 hour").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("records"), F.approx_count_distinct("order_id").alias("approx_orders"))
+        .agg(F.count(F.lit(1)).alias("orders"))
         .select(
             F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
             F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
-            "records",
-            "approx_orders",
+            "orders",
         )
     )
     writer = (
