@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, little-endian unsigned 32-bit integers, and the bytes they decode to."""
-    return byte_bpe.decode(byte_bpe.encode(docs))
+    return byte_bpe.encode(docs, decoded=True)
 
 
 STAGES = [

@@ -67,9 +67,15 @@ def _dealt(words: list[str], buckets: int) -> np.ndarray:
     return np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
 
 
-def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def _text_of(ids: np.ndarray, token: dict[int, bytes]) -> bytes:
+    return b"".join([token[i] for i in ids.tolist()])
+
+
+def encode(docs: DataFrame, ranks_path: str | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of every text: doc_id, n_tokens, token_ids (little-endian unsigned 32-bit integers).
 
+    With ``decoded``, also the bytes that the ids stand for, as ``decode`` adds them.
+
     One row per input row; a null or empty text has no tokens, a null doc_id
     stays null, repeated rows repeat, and columns other than doc_id and text
     are not looked at.  Special tokens are read as ordinary text.
@@ -105,19 +111,24 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
             flat.append(ids.values.to_numpy())
             held += len(flat[-1])
         flat = np.concatenate(flat) if flat else np.zeros(0, np.uint32)
-        ends = np.cumsum(np.r_[0, length[codes]])
-        tokens = flat[np.repeat(start[codes] - ends[:-1], length[codes]) + np.arange(ends[-1])].astype("<u4")
-        edges = ends[np.cumsum(np.r_[0, sizes])]
-        raw = tokens.tobytes()
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": pa.array(np.diff(edges), pa.int64()),
-                "token_ids": pa.array([raw[4 * a : 4 * b] for a, b in zip(edges, edges[1:])], pa.binary()),
-            }
+        tokens, n_tokens, back, at = [], [], [], 0
+        for size in sizes.tolist():
+            code = codes[at : at + size]
+            n = length[code]
+            ends = np.cumsum(n)
+            places = np.repeat(start[code] - ends + n, n) + np.arange(ends[-1])
+            tokens.append(flat[places].astype("<u4").tobytes())
+            if decoded:
+                back.append(_text_of(flat[places], _token_bytes(content)))
+            n_tokens.append(int(ends[-1]))
+            at += size
+        table = pa.table(
+            {"doc_id": block["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()), "token_ids": pa.array(tokens, pa.binary())}
         )
+        return table.append_column("decoded", pa.array(back, pa.binary())) if decoded else table
 
-    return exchange(docs, ask, answer, finish, "doc_id long, n_tokens long, token_ids binary")
+    schema = "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * decoded
+    return exchange(docs, ask, answer, finish, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -131,10 +142,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def run(batches):
         token = _token_bytes(content)
         for batch in batches:
-            texts = [
-                None if ids is None else b"".join([token[i] for i in np.frombuffer(ids, "<u4").tolist()])
-                for ids in batch["token_ids"].to_pylist()
-            ]
+            texts = [None if ids is None else _text_of(np.frombuffer(ids, "<u4"), token) for ids in batch["token_ids"].to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
@@ -143,6 +151,6 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every text; digests of the ids and of the decoded bytes."""
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode(docs, ranks_path, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -32,7 +32,7 @@ BLOCK_BYTES = 16 << 20
 def pack(table: pa.Table) -> bytes:
     """An Arrow table as compressed bytes."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
