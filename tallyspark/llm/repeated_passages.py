@@ -24,11 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.exchange import BLOCK_BYTES, blocks, documents, exchange, repeatable
+from tallyspark.llm.exchange import blocks, documents, exchange, repeatable
 
 PREFIX_WORDS = 4
 PREFIX_BITS = 16
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 2_000_000
+TEXT_BYTES = 6 << 20  # of a block; each word of it takes some hundred bytes of memory
 _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 
@@ -45,19 +46,19 @@ def _passage_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return x ^ (x >> np.uint64(32))
 
 
-def _suffixes(texts: list[str], window: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Each text's words; where suffixes of ``window`` words or more start, counted over all texts; their paths."""
-    words = [text.encode().split() for text in texts]  # splits at a space and at \t \n \v \f \r
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    if sizes.max(initial=0) < window:
-        return words, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def _suffixes(texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text; where suffixes of ``window`` words or more start, counted over all texts; their paths."""
     digest = xxhash.xxh3_64_intdigest
-    hashes = np.fromiter((digest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
+    hashes = [np.array([digest(w) for w in text.encode().split()], np.uint64) for text in texts]
+    sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
+    if sizes.max(initial=0) < window:
+        return sizes, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = np.concatenate(hashes)
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hashes))
     starts = np.flatnonzero(room >= window)
     high = _passage_hashes(hashes, min(PREFIX_WORDS, window))[starts] >> np.uint64(64 - PREFIX_BITS)
     low = _passage_hashes(hashes, window)[starts] >> np.uint64(PREFIX_BITS)
-    return words, starts, (high << np.uint64(64 - PREFIX_BITS)) | low
+    return sizes, starts, (high << np.uint64(64 - PREFIX_BITS)) | low
 
 
 def _cuts(counts: dict[int, int], most: int) -> np.ndarray:
@@ -86,7 +87,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
     docs = repeatable(documents(docs))
 
     def prefixes(batches):
-        for _, block in blocks(batches, BLOCK_BYTES):
+        for _, block in blocks(batches, TEXT_BYTES):
             paths = np.unique(_suffixes(block["text"].to_pylist(), window)[2])
             prefix, n = np.unique(paths >> np.uint64(64 - PREFIX_BITS), return_counts=True)
             yield pa.record_batch([pa.array(prefix.astype(np.int32)), pa.array(n, pa.int64())], names=["prefix", "n"])
@@ -114,17 +115,18 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
             at += len(part)
 
     def finish(block, answers):
-        words, starts, paths = _suffixes(block["text"].to_pylist(), window)
+        texts = block["text"].to_pylist()
+        sizes, starts, paths = _suffixes(texts, window)
         known = np.concatenate([answers[g]["deep"].to_numpy() for g in sorted(answers)]) if answers else np.zeros(0, bool)
         repeated = starts[known[np.unique(paths, return_inverse=True)[1]]] if len(paths) else starts
-        edges = np.cumsum([0, *map(len, words)])
+        edges = np.cumsum(np.r_[0, sizes])
         change = np.zeros(edges[-1] + 1, np.int64)
         np.add.at(change, repeated, 1)
         np.add.at(change, repeated + window, -1)
         cut = np.cumsum(change)[:-1] > 0
         removed, runs, kept = [], [], []
-        for text, a, b in zip(words, edges, edges[1:]):
-            gone = cut[a:b]
+        for text, a, b in zip(texts, edges, edges[1:]):
+            text, gone = text.encode().split(), cut[a:b]  # splits at a space and at \t \n \v \f \r
             removed.append(int(gone.sum()))
             turns = np.flatnonzero(np.diff(np.r_[False, gone, False])) if removed[-1] else ()
             runs.append([{"first": int(i), "words": int(j - i)} for i, j in zip(turns[::2], turns[1::2])])
@@ -141,4 +143,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
         )
 
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<first:int,words:int>>, kept string"
-    return exchange(docs, ask, answer, finish, schema)
+    return exchange(docs, ask, answer, finish, schema, TEXT_BYTES)

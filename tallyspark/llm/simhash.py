@@ -83,6 +83,8 @@ def near(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
 
 def _stars(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Every linked fingerprint of the cell with the smallest one that it reaches inside the cell."""
+    if not (len(left) and len(right)):
+        return left[:0], left[:0]
     close = near(left, right, radius)
     all_left, all_right = left.copy(), right.copy()
     top = np.iinfo(np.int64).max
