@@ -14,7 +14,7 @@ from tallyspark.schemas import MONEY_SUM
 # Accepted creation-time text: date, ' ' or 'T', time with seconds and an
 # optional fraction of a second.  Anything else (no seconds, an offset, empty
 # text, another layout) does not parse.
-CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # Flag texts that mean "active" once trimmed and lower-cased.
 ACTIVE_FLAG_VALUES = ("true", "1")

@@ -55,7 +55,7 @@ def payment_status_breakdown(records: DataFrame) -> DataFrame:
         records.select(
             "batch_date",
             "payment_status",
-            F.coalesce(F.size("items"), F.lit(0)).alias("_lines"),
+            F.when(F.col("items").isNull(), 0).otherwise(F.size("items")).alias("_lines"),
             F.coalesce(value, zero).alias("_value"),
         )
         .groupBy("batch_date", "payment_status")

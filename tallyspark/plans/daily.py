@@ -31,6 +31,7 @@ from tallyspark.plans import history as h
 from tallyspark.plans.history import OutputLayout
 from tallyspark.schemas import SUMMARY_COLUMNS
 from tallyspark.session import checkpoint_dir
+from tallyspark.sources.files import day_file_path, read_customers_csv, read_day_file_bodies, read_refunds_csv
 from tallyspark.sources.order_files import (
     latest_deliveries,
     order_files_quarantine,
@@ -61,22 +62,30 @@ def run_batches(
     batches: list[dt.date],
     history: str = "append",
     duplicates: str = "merge",
+    run_id: str | None = None,
+    days_per_commit: int | None = None,
 ) -> DataFrame:
-    """Process and publish ``batches`` in one Spark job per output.
+    """Compute ``batches`` once and publish them, all together or some days at a time.
 
-    Returns the summary rows of these batches.
+    Each group of days is recorded in the manifest under ``run_id`` once all
+    its outputs are written.  Returns the summary rows of these batches.
     """
     checkpoint_dir(spark)
     selected = records.where(F.col("batch_date").isin(batches))
-    orders = order_revenue(selected, customers, refunds, duplicates).checkpoint(eager=True)
+    # Only refunds of these orders are summed, not the whole refund history.
+    own_refunds = refunds.join(selected.select("order_id"), "order_id", "left_semi")
+    orders = order_revenue(selected, customers, own_refunds, duplicates).checkpoint(eager=True)
     summary = daily_city_sales(orders).checkpoint(eager=True)
     rejects = rejected_items(selected).checkpoint(eager=True)
 
-    h.write_rejects_csv(rejects, out, batches)
-    h.write_summary_csv(summary, out, batches)
-    h.write_partitioned(orders, out.orders_clean, batches, history)
-    h.write_partitioned(summary, out.daily_city_sales, batches, history)
-    h.record_completed(spark, out, batches, uuid.uuid4().hex)
+    run_id = run_id or uuid.uuid4().hex
+    for days in _chunks(batches, days_per_commit or max(len(batches), 1)):
+        mine = F.col("batch_date").isin(days)
+        h.write_rejects_csv(rejects.where(mine), out, days)
+        h.write_summary_csv(summary.where(mine), out, days)
+        h.write_partitioned(orders.where(mine), out.orders_clean, days, history)
+        h.write_partitioned(summary.where(mine), out.daily_city_sales, days, history)
+        h.record_completed(spark, out, days, run_id)
     return summary
 
 
@@ -128,34 +137,40 @@ def backfill_batches(
     out: OutputLayout,
     history: str = "replace_batch",
     duplicates: str = "merge",
-    days_per_commit: int = 7,
-    resume: bool = True,
+    days_per_commit: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Process every batch day, ``days_per_commit`` days per write, restartably.
-
-    Batches are taken in day order.  After each group of days is fully
-    written it is recorded in the manifest; with ``resume`` a restarted
-    backfill skips the recorded days and continues from the first incomplete
-    one.  In ``replace_batch`` mode an interrupted group is simply rewritten,
-    so no batch is ever missing or doubled.  Returns the summary rows of every
-    batch day.
+    """Process every batch day present, reading each input once.
+
+    A backfill always computes every day anew.  To be able to go on after an
+    interruption, give the backfill a ``run_id`` of your own: started again with
+    the same one, it skips the days that this run has published.  That needs
+    ``replace_batch``, in which a half-written day is replaced.  Returns the
+    summary rows of every batch day.
     """
+    if run_id and history != "replace_batch":
+        raise ValueError("only a backfill that replaces batches can be resumed")
     days = batch_days(records)
-    done = h.completed_batches(spark, out) if resume else set()
-    first_todo = next((i for i, d in enumerate(days) if d not in done), len(days))
-    summaries = []
-    for group in _chunks(days[first_todo:], days_per_commit):
-        summaries.append(run_batches(spark, records, customers, refunds, out, group, history, duplicates))
-    if history == "replace_batch" or first_todo > 0:
-        return h.read_history(spark, out.daily_city_sales).where(F.col("batch_date").isin(days)).select(
-            *SUMMARY_COLUMNS
-        )
-    result = summaries[0] if summaries else None
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    if result is None:
-        return h.read_history(spark, out.daily_city_sales).where(F.lit(False))
-    return result
+    done = h.completed_batches(spark, out, run_id) if run_id else set()
+    todo = [d for d in days if d not in done]
+    summary = run_batches(spark, records, customers, refunds, out, todo, history, duplicates, run_id, days_per_commit)
+    if not done:
+        return summary
+    published = h.read_history(spark, out.daily_city_sales).where(F.col("batch_date").isin(days))
+    return published.select(*SUMMARY_COLUMNS)
+
+
+def daily_run_from_folder(spark: SparkSession, folder: str, out: OutputLayout, day: dt.date | str) -> DataFrame:
+    """The daily job from a folder of text files: customers.csv, refunds.csv and orders_<day>.json.
+
+    A missing or unreadable file, or a value that its column cannot hold, fails
+    the run before anything is published.
+    """
+    day = as_date(day)
+    customers = read_customers_csv(spark, f"{folder}/customers.csv").checkpoint(eager=True)
+    refunds = read_refunds_csv(spark, f"{folder}/refunds.csv").checkpoint(eager=True)
+    files = read_day_file_bodies(spark, day_file_path(folder, day))
+    return daily_batch_run_from_files(spark, files, customers, refunds, out, day)
 
 
 def daily_batch_run_from_files(
@@ -192,7 +207,7 @@ def order_files_backfill(
     customers: DataFrame,
     refunds: DataFrame,
     out: OutputLayout,
-    days_per_commit: int = 7,
+    days_per_commit: int | None = None,
 ) -> DataFrame:
     """Summarise every raw day file at once, quarantining unreadable files.
 
@@ -202,9 +217,7 @@ def order_files_backfill(
     """
     order_files_quarantine(files).write.mode("overwrite").parquet(out.quarantine)
     records = parse_order_files(files).checkpoint(eager=True)
-    return backfill_batches(
-        spark, records, customers, refunds, out, "append", "merge", days_per_commit, resume=False
-    )
+    return backfill_batches(spark, records, customers, refunds, out, "append", "merge", days_per_commit)
 
 
 def orders_as_of_run(records: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:

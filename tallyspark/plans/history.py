@@ -191,11 +191,10 @@ def write_rejects_csv(rejects: DataFrame, out: OutputLayout, batches: list[dt.da
 
     Each batch gets one folder; a small batch is one file, a large one is
     split over several part files (each with the header) so no single task
-    writes a whole day.  A batch without rejects gets no CSV rows and its
-    older rejects are cleared (its folder is overwritten with an empty,
-    header-less result).
+    writes a whole day.  A batch without rejects gets no folder; where
+    an earlier run left one, it is overwritten with an empty result.
     """
-    present = present_batches(rejects) if batches else set()
+    present = present_batches(rejects)
     if present:
         (
             rejects.hint("rebalance", "batch_date")
@@ -209,8 +208,10 @@ def write_rejects_csv(rejects: DataFrame, out: OutputLayout, batches: list[dt.da
             .csv(out.rejects_csv)
         )
     for batch in sorted(set(batches) - present):
-        empty = rejects.where(F.lit(False)).drop("batch_date").coalesce(1)
-        empty.write.mode("overwrite").option("sep", ";").csv(batch_partition(out.rejects_csv, batch))
+        folder = batch_partition(out.rejects_csv, batch)
+        if path_exists(rejects.sparkSession, folder):
+            empty = rejects.where(F.lit(False)).drop("batch_date").coalesce(1)
+            empty.write.mode("overwrite").option("sep", ";").csv(folder)
 
 
 def record_completed(spark: SparkSession, out: OutputLayout, batches: list[dt.date], run_id: str) -> None:
@@ -235,11 +236,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def completed_batches(spark: SparkSession, out: OutputLayout) -> set[dt.date]:
-    """Batches recorded as complete; an absent manifest means none."""
+def completed_batches(spark: SparkSession, out: OutputLayout, run_id: str | None = None) -> set[dt.date]:
+    """Batches recorded as complete, by any run or by one; an absent manifest means none."""
     if not path_exists(spark, out.manifest):
         return set()
-    return present_batches(spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest))
+    done = spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest)
+    return present_batches(done.where(F.col("run_id") == run_id) if run_id else done)
 
 
 def register_history_views(spark: SparkSession, out: OutputLayout) -> None:

@@ -54,8 +54,10 @@ def daily_city_sales_keep_first(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def rejected_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Negatively priced lines of paid records, whatever the customer."""
-    return lines.rejected_items(read_table(spark, tables_dir, "order_records"))
+    """Negatively priced lines of paid records, whatever the customer; also written as one CSV per batch."""
+    rejects = lines.rejected_items(read_table(spark, tables_dir, "order_records"))
+    history.write_rejects_csv(rejects, _layout(spark, "rejected_items"), [])
+    return rejects
 
 
 def paid_orders_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +422,7 @@ def backfill_batches(spark: SparkSession, tables_dir: str, duplicates: str = "me
 def _backfill_then_rerun(spark: SparkSession, tables_dir: str, mode: str, name: str) -> OutputLayout:
     t = load_tables(spark, tables_dir)
     out = _layout(spark, name)
-    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, mode, "merge", resume=False)
+    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, mode, "merge")
     for _ in range(2):
         jobs.daily_batch_run(spark, t.order_records, t.customers, t.refunds, out, EXAMPLE_RERUN_DAY, "merge", mode)
     return out
@@ -442,7 +444,7 @@ def rerun_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _backfilled(spark: SparkSession, tables_dir: str, name: str) -> OutputLayout:
     t = load_tables(spark, tables_dir)
     out = _layout(spark, name)
-    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, "append", "merge", resume=False)
+    jobs.backfill_batches(spark, t.order_records, t.customers, t.refunds, out, "append", "merge")
     return out
 
 

@@ -76,6 +76,8 @@ def rejected_items_stream(records: DataFrame, output: str, checkpoint: str, avai
 
 # -- first paid record per order -------------------------------------------------------
 
+# A batch day takes records until one more than a day later begins to arrive.
+OPEN_AFTER_NEXT_DAY = "25 hours"
 _RECORD_COLUMNS = [f.name for f in ORDER_RECORDS.fields]
 
 
@@ -85,7 +87,8 @@ def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, availab
     A streaming aggregate keeps, per ``(batch_date, order_id)``, the paid
     record with the smallest ``(file_name, order_seq)`` (``min_by``, all in
     the JVM).  A watermark on the batch day (its UTC midnight) drops a day's
-    state once a later day has arrived.  In ``update`` mode each trigger
+    state once the day after the next has begun to arrive, so a day may come
+    in any number of triggers and overlap the next one.  In ``update`` mode each trigger
     emits the orders it touched; ``foreachBatch`` appends those not emitted
     by an earlier trigger to the output and records their keys, both under
     the trigger's epoch, so a replayed trigger rewrites the same folders.
@@ -98,7 +101,7 @@ def order_dedup_stream(records: DataFrame, output: str, checkpoint: str, availab
         .where(F.col("order_id").isNotNull())
         # The batch day's UTC midnight as an instant, whatever the session zone.
         .withColumn("_day_ts", F.timestamp_seconds(F.unix_date("batch_date").cast("bigint") * 86400))
-        .withWatermark("_day_ts", "0 seconds")
+        .withWatermark("_day_ts", OPEN_AFTER_NEXT_DAY)
     )
     firsts = keyed.groupBy("_day_ts", "batch_date", "order_id").agg(
         F.min_by(F.struct(*_RECORD_COLUMNS), F.struct("file_name", "order_seq")).alias("rec")

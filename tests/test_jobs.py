@@ -85,9 +85,9 @@ def test_rejects_written_and_cleared(spark, scratch_dir):
 def test_backfill_resumes_after_recorded_batches(spark, scratch_dir):
     records, customers, refunds = _inputs(spark)
     out = OutputLayout(scratch_dir + "/out")
-    daily.run_batches(spark, records, customers, refunds, out, [fx.DAY], "replace_batch")
+    daily.run_batches(spark, records, customers, refunds, out, [fx.DAY], "replace_batch", run_id="first")
     assert history.completed_batches(spark, out) == {fx.DAY}
-    result = daily.backfill_batches(spark, records, customers, refunds, out, "replace_batch", days_per_commit=1)
+    result = daily.backfill_batches(spark, records, customers, refunds, out, "replace_batch", days_per_commit=1, run_id="first")
     assert history.completed_batches(spark, out) == {fx.DAY, dt.date(2025, 3, 2)}
     assert result.count() == 6
     runs = spark.read.parquet(out.manifest).groupBy("batch_date").count().collect()
@@ -111,3 +111,74 @@ def test_history_views_answer_sql(spark, scratch_dir):
     assert spark.sql("SELECT COUNT(*) FROM orders_clean").first()[0] == 16
     latest = spark.sql("SELECT * FROM daily_city_sales ORDER BY date DESC, city, channel, batch_date LIMIT 5").collect()
     assert len(latest) == 5 and latest[0].date == fx.DAY
+
+
+def test_repeated_backfill_computes_anew(spark, scratch_dir):
+    records, customers, refunds = _inputs(spark)
+    out = OutputLayout(scratch_dir + "/out")
+    net = lambda rows: sum(r.net_revenue_eur for r in rows.collect())
+    merged = net(daily.backfill_batches(spark, records, customers, refunds, out))
+    first = net(daily.backfill_batches(spark, records, customers, refunds, out, duplicates="keep_first"))
+    # O4's first record has no channel, so its 14.00 less 1.00 leaves the summary, on both days.
+    assert first == merged - 2 * 13
+    late = refunds.where("refund_id = 'RF1'").unionByName(refunds)
+    assert net(daily.backfill_batches(spark, records, customers, late, out, duplicates="keep_first")) == first - 2 * 3
+    with pytest.raises(ValueError):
+        daily.backfill_batches(spark, records, customers, refunds, out, "append", run_id="again")
+
+
+def test_day_without_rejects_has_no_file(spark, scratch_dir):
+    records, customers, refunds = _inputs(spark)
+    positive = records.withColumn("items", F.lit(None).cast(records.schema["items"].dataType))
+    out = OutputLayout(scratch_dir + "/out")
+    daily.daily_batch_run(spark, positive, customers, refunds, out, fx.DAY)
+    assert not os.path.exists(out.rejects_csv)
+
+
+def test_daily_run_sums_only_its_own_refunds(spark, scratch_dir):
+    records, customers, refunds = _inputs(spark)
+    seen = []
+    original = daily.order_revenue
+    try:
+        daily.order_revenue = lambda r, c, f, d: (seen.append(f), original(r, c, f, d))[1]
+        daily.daily_batch_run(spark, records, customers, refunds, OutputLayout(scratch_dir + "/out"), fx.DAY)
+    finally:
+        daily.order_revenue = original
+    assert "LeftSemi" in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "O99" not in {r.order_id for r in seen[0].collect()}
+
+
+CUSTOMERS_CSV = 'customer_id,first_name,last_name,email,city,is_active\nC1,"An\na","O""Hara, Jr",,Paris,true\n'
+REFUNDS_CSV = "order_id,refund_id,amount,reason,created_at\nO1,R1,-1.50,delay,2025-03-02 10:00:00\n"
+ORDER = '{"order_id":"O1","customer_id":"C1","channel":"web","created_at":"2025-03-01 09:00:00","payment_status":"paid","items":[{"sku":"A","qty":2,"unit_price":5.25}]}'
+
+
+def _folder(path, customers=CUSTOMERS_CSV, refunds=REFUNDS_CSV, orders=f"[{ORDER}]"):
+    os.makedirs(path)
+    for name, body in (("customers.csv", customers), ("refunds.csv", refunds), ("orders_2025-03-01.json", orders)):
+        with open(os.path.join(path, name), "w", newline="") as f:
+            f.write(body)
+    return path
+
+
+def test_run_from_a_text_folder(spark, scratch_dir):
+    out = OutputLayout(scratch_dir + "/out")
+    row = daily.daily_run_from_folder(spark, _folder(scratch_dir + "/in"), out, "2025-03-01").first()
+    assert (row.city, row.orders_count, float(row.gross_revenue_eur), float(row.net_revenue_eur)) == ("Paris", 1, 10.5, 9.0)
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [
+        {"refunds": REFUNDS_CSV.replace("-1.50", "about two")},
+        {"orders": f"[{ORDER}"},
+        {"orders": f"[{ORDER}] and more"},
+        {"orders": '["{}"]'},
+    ],
+    ids=["amount", "cut_off", "text_after", "strings"],
+)
+def test_malformed_folder_publishes_nothing(spark, scratch_dir, wrong):
+    """Deliberately corrupted files, made up for the test."""
+    with pytest.raises(Exception, match="unreadable"):
+        daily.daily_run_from_folder(spark, _folder(scratch_dir + "/in", **wrong), OutputLayout(scratch_dir + "/out"), "2025-03-01")
+    assert not os.path.exists(scratch_dir + "/out")

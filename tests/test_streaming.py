@@ -85,3 +85,17 @@ def test_refund_totals_stream_upserts(spark, scratch_dir):
         lambda: jobs.refund_totals_stream(jobs.read_refund_stream(spark, landing, 1), out, ckpt, buckets=4),
     )
     _same(jobs.read_refund_totals(spark, out), revenue.refunds_per_order(refunds))
+
+
+def test_dedup_stream_takes_a_day_in_many_triggers(spark, scratch_dir):
+    """One batch day over six triggers, with a restart between every two, beside the start of the next day."""
+    records = fx.order_records(spark)
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "orders", "ckpt"))
+    later = records.where("order_seq = 0").withColumn("batch_date", F.lit(dt.date(2025, 3, 2)))
+    parts = [records.where(F.col("order_seq").between(3 * i, 3 * i + 2)) for i in range(5)]
+    parts = [*parts, later, records.where("order_seq >= 15")]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"stage{i}"))
+        _feed(scratch_dir, landing, i, 1_000_000 + 100 * i)
+        jobs.order_dedup_stream(jobs.read_record_stream(spark, landing, 1), out, ckpt)
+    _same(jobs.read_first_paid_orders(spark, out), revenue.first_paid_records(records.unionByName(later)))
