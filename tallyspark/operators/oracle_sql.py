@@ -286,6 +286,15 @@ SELECT date, sku, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(qty) AS BIGINT) AS
 FROM ({_DATED_LINES}) GROUP BY date, sku
 """
 
+SKU_DAILY_UNITS_KEEP_FIRST_SQL = f"""
+SELECT date, sku, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COALESCE(SUM(qty), 0) AS BIGINT) AS units,
+  {_money('COALESCE(SUM(CAST(qty AS DECIMAL(38,0)) * unit_price), 0)')} AS gross_revenue,
+  CAST(COUNT(DISTINCT (batch_date, order_id)) AS BIGINT) AS orders
+FROM (SELECT *, CAST({parsed_created_at_sql("created_at")} AS DATE) AS date
+      FROM ({surviving_lines_sql(FIRST_PAID_RECORDS_SQL)}))
+WHERE date IS NOT NULL AND sku IS NOT NULL GROUP BY date, sku
+"""
+
 SKU_PRICE_CHANGES_SQL = f"""
 SELECT batch_date, sku, CAST(COUNT(DISTINCT unit_price) AS BIGINT) AS prices,
   MIN(unit_price) AS min_price, MAX(unit_price) AS max_price,
@@ -454,6 +463,16 @@ FROM {OR} o LEFT JOIN (SELECT order_id, COUNT(*) AS n FROM refunds GROUP BY orde
 WHERE o.net_revenue < 0
 """
 
+DUPLICATE_REFUND_LINES_SQL = f"""
+WITH a AS (SELECT refund_id, COUNT(*) AS n, COUNT(DISTINCT order_id) AS orders, SUM(amount) AS amt
+           FROM refunds GROUP BY refund_id HAVING COUNT(*) > 1),
+     d AS (SELECT refund_id, COUNT(*) AS n, SUM(amount) AS amt
+           FROM (SELECT DISTINCT * FROM refunds) GROUP BY refund_id)
+SELECT a.refund_id, CAST(a.n AS BIGINT) AS rows, CAST(d.n AS BIGINT) AS distinct_rows,
+  CAST(a.orders AS BIGINT) AS orders, {_money('a.amt')} AS amount_counted, {_money('a.amt - d.amt')} AS amount_repeated
+FROM a JOIN d ON a.refund_id = d.refund_id
+"""
+
 REFUND_REASON_BREAKDOWN_SQL = f"""
 SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS week, reason,
   CAST(COUNT(*) AS BIGINT) AS refunds, {_money('SUM(amount)')} AS amount,

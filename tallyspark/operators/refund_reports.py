@@ -49,6 +49,28 @@ def refund_reason_breakdown(refunds: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_refund_lines(refunds: DataFrame) -> DataFrame:
+    """Refund ids exported on several rows, and the money that exact repeats take off.
+
+    Equal rows are first counted together, so a refund repeated many times
+    reaches the second aggregate as one row per distinct content.
+    """
+    distinct = refunds.groupBy("refund_id", "order_id", "amount", "reason", "created_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("amount").alias("counted")
+    )
+    return (
+        distinct.groupBy("refund_id")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_distinct("order_id").alias("orders"),
+            money(F.sum("counted")).alias("amount_counted"),
+            money(F.sum(F.col("counted") - F.col("amount"))).alias("amount_repeated"),
+        )
+        .where(F.col("rows") > 1)
+    )
+
+
 def refund_delay_distribution(order_rev: DataFrame, refunds: DataFrame) -> DataFrame:
     """Days from an order's creation to each of its refunds, as a histogram."""
     orders = order_rev.where(F.col("created_at").isNotNull()).select(

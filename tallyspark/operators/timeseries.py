@@ -119,35 +119,26 @@ def net_revenue_anomalies(
 def daily_net_forecast(order_rev: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
     """Forecast the next ``horizon`` days of net revenue per city and channel.
 
-    A seasonal-naive forecast with a weekly season: the forecast for a future
-    day is the mean net of the same weekday over the last ``weeks`` weeks of
-    the series, counting weekdays without orders as zero.  ``based_on_days``
-    tells how many of those weekdays had orders.  The series end is each
-    city-channel's last day with orders.
+    All series start from the last day of the whole history, so no forecast is
+    for a past day.  A forecast is the mean net of the same weekday over the
+    last ``weeks`` weeks: days without orders count as zero, days before the
+    series' first order do not count, and a series too young to have seen the
+    weekday gets null.  ``based_on_days`` tells how many of those days had
+    orders.
     """
     daily = daily_net(order_rev, "city", "channel")
-    ends = daily.groupBy("city", "channel").agg(F.max("date").alias("last_date"))
-    future = ends.select(
-        "city",
-        "channel",
-        "last_date",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"),
-    ).withColumn("forecast_date", F.date_add("last_date", F.col("ahead")))
-    # Same weekday in the history: forecast_date - 7*w for w = 1..weeks, kept
-    # when on or before the series end.
-    lags = future.select(
-        "city",
-        "channel",
-        "forecast_date",
-        "last_date",
-        F.explode(F.sequence(F.lit(1), F.lit(weeks + 1))).alias("w"),
-    ).withColumn("date", F.date_sub("forecast_date", F.col("w") * 7))
-    lags = lags.where(F.col("date") <= F.col("last_date"))
-    lags = lags.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("city", "channel", "forecast_date").orderBy(F.desc("date")))
-    ).where(F.col("_rank") <= weeks)
-    joined = lags.join(daily, ["city", "channel", "date"], "left")
-    return joined.groupBy("city", "channel", "forecast_date").agg(
-        money(F.sum(F.coalesce("net", F.lit(0))) / F.lit(weeks)).alias("forecast_net"),
-        F.count("net").alias("based_on_days"),
+    last_day = daily.select(F.max("date")).scalar()
+    series = daily.groupBy("city", "channel").agg(F.min("date").alias("first_date"))
+    future = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")).select(
+        "*", F.date_add(last_day, F.col("ahead")).alias("forecast_date")
+    )
+    newest = F.ceil(F.col("ahead") / 7).cast("int")  # weeks back to the newest such weekday in the history
+    same_weekday = future.select(
+        "*", F.explode(F.sequence(newest, newest + F.lit(weeks - 1))).alias("back")
+    ).withColumn("date", F.date_sub("forecast_date", F.col("back") * 7))
+    net = F.when(F.col("date") >= F.col("first_date"), F.coalesce("net", F.lit(0)))
+    return (
+        same_weekday.join(daily, ["city", "channel", "date"], "left")
+        .groupBy("city", "channel", "forecast_date")
+        .agg(money(F.avg(net)).alias("forecast_net"), F.count("net").alias("based_on_days"))
     )

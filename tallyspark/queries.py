@@ -166,6 +166,12 @@ def sku_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.sku_daily_units(_dated_skus(spark, tables_dir))
 
 
+def sku_daily_units_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and gross revenue per product and day, each order's first paid record only."""
+    t = load_tables(spark, tables_dir)
+    return products.sku_daily_units_keep_first(t.order_records, t.customers)
+
+
 def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products sold at several non-negative prices on one batch day."""
     return products.sku_price_changes(read_table(spark, tables_dir, "order_records"))
@@ -282,6 +288,11 @@ def refund_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refund_reports.refund_reason_breakdown(read_table(spark, tables_dir, "refunds"))
 
 
+def duplicate_refund_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds exported more than once, and the money that exact repeats take off."""
+    return refund_reports.duplicate_refund_lines(read_table(spark, tables_dir, "refunds"))
+
+
 def refund_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from order creation to each refund."""
     t = load_tables(spark, tables_dir)

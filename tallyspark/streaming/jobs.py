@@ -11,8 +11,8 @@ nor repeats a row:
   streaming ``min_by`` aggregate; its state is bounded by batch day (a
   watermark on the batch day drops a day's state once a later day arrived).
 * ``refund_totals_stream`` maintains per-order refund totals with a streaming
-  aggregate (state per order id) and upserts the changed orders into a
-  hash-bucketed table with ``foreachBatch``.
+  aggregate (state per order id) and writes the changed orders of each trigger
+  to a folder of their own; readers take each order's latest row.
 * ``daily_city_sales_stream`` stages each micro-batch's records idempotently
   (one folder per epoch) and recomputes the summary of the batch days the
   micro-batch touched, replacing those partitions of the summary table.
@@ -138,21 +138,16 @@ def read_first_paid_orders(spark: SparkSession, output: str) -> DataFrame:
 # -- refund totals ---------------------------------------------------------------------
 
 
-TOTAL_BUCKETS = 64
-
-
-def refund_totals_stream(
-    refunds: DataFrame, output: str, checkpoint: str, available_now: bool = True, buckets: int = TOTAL_BUCKETS
-):
+def refund_totals_stream(refunds: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Keep per-order refund totals current as refunds stream in.
 
     A streaming aggregate keeps one state row per order id (in the
     checkpoint's state store) and, in ``update`` mode, emits per trigger only
-    the orders whose totals changed, with their full current totals.  The
-    result table is partitioned into ``buckets`` by a hash of the order id;
-    each trigger rewrites just the buckets holding changed orders: their
-    current rows minus the changed orders, plus the new totals.  The rewrite
-    is idempotent, so a replayed trigger writes the same rows.
+    the orders whose totals changed, with their full current totals.  Each
+    trigger writes those rows to a folder of its own epoch and touches no
+    other, so the work follows the number of changed orders.  Earlier totals
+    stay readable while a trigger writes, and a replayed trigger rewrites its
+    own folder only.  ``read_refund_totals`` takes each order's latest row.
     """
     totals = refunds.groupBy("order_id").agg(
         F.sum("amount").cast("decimal(38,2)").alias("refunds_amount"),
@@ -160,31 +155,11 @@ def refund_totals_stream(
         F.min("created_at").alias("first_refund_at"),
         F.max("created_at").alias("last_refund_at"),
     )
-    spark = refunds.sparkSession
-    columns = ["order_id", "refunds_amount", "refund_rows", "first_refund_at", "last_refund_at"]
 
-    def upsert(changed: DataFrame, epoch_id: int) -> None:
-        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-        touched = sorted(h.present_batches(changed, "bucket"))
-        if not touched:
-            return
-        if h.path_exists(spark, output):
-            current = spark.read.option("basePath", output).parquet(output).where(F.col("bucket").isin(touched))
-            current = current.select(*columns, "bucket")
-        else:
-            current = changed.select(*columns, "bucket").where(F.lit(False))
-        merged = (
-            current.join(changed.select("order_id"), "order_id", "left_anti")
-            .unionByName(changed.select(*columns, "bucket"))
-            .checkpoint(eager=True)
-        )
-        h.write_partitioned(merged, output, touched, "replace_batch", key="bucket")
+    def emit(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -193,9 +168,10 @@ def refund_totals_stream(
 
 
 def read_refund_totals(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.option("basePath", output).parquet(output).select(
-        "order_id", "refunds_amount", "refund_rows", "first_refund_at", "last_refund_at"
-    )
+    """Each order's totals as of the last trigger that changed them."""
+    totals = ["refunds_amount", "refund_rows", "first_refund_at", "last_refund_at"]
+    written = spark.read.option("basePath", output).parquet(output)
+    return written.groupBy("order_id").agg(F.max_by(F.struct(*totals), "epoch").alias("latest")).select("order_id", "latest.*")
 
 
 # -- daily city sales --------------------------------------------------------------------

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallyspark import queries
 from tallyspark.operators.customers import customer_current_records
+from tallyspark.operators.refund_reports import duplicate_refund_lines
+from tallyspark.operators.timeseries import daily_net_forecast
 from tests import fixtures as fx
 
 
@@ -27,7 +30,13 @@ def test_segments_cover_every_customer(spark, small_dir):
     lifetime = queries.customer_lifetime_summary(spark, small_dir)
     assert seg.count() == lifetime.count()
     sizes = {r.segment: r.segment_size for r in seg.select("segment", "segment_size").distinct().collect()}
-    assert set(sizes) <= {0, 1, 2, 3} and sum(sizes.values()) == seg.count()
+    assert set(sizes) == {0, 1, 2, 3} and sum(sizes.values()) == seg.count()
+
+
+def test_segments_are_not_single_outliers(spark, medium_dir):
+    """Over a thousand customers; among a hundred, one fully refunded customer can still stand alone."""
+    sizes = queries.customer_segments_kmeans(spark, medium_dir).groupBy("segment").count().collect()
+    assert len(sizes) == 4 and min(r["count"] for r in sizes) > 10
 
 
 def test_refund_risk_scores_recent_orders(spark, small_dir):
@@ -40,18 +49,26 @@ def test_refund_risk_scores_recent_orders(spark, small_dir):
     assert abs(stats[2] - stats[3]) < 0.2
 
 
-def test_forecast_seven_days_after_each_series(spark, small_dir):
-    fc = queries.daily_net_forecast(spark, small_dir)
-    ends = (
-        queries.order_revenue(spark, small_dir)
-        .where("date is not null and city is not null and channel is not null")
-        .groupBy("city", "channel")
-        .agg(F.max("date").alias("last"))
+def test_forecast_from_the_last_day_of_the_history(spark):
+    """Lyon sells on Mondays only and stops early; Nice starts in the last week."""
+    monday = dt.date(2025, 3, 3)
+    days = [("Lyon", monday, "10.00"), ("Lyon", monday + dt.timedelta(7), "30.00"), ("Nice", monday + dt.timedelta(22), "8.00")]
+    orders = spark.createDataFrame(
+        [(city, "web", day, Decimal(net)) for city, day, net in days], "city string, channel string, date date, net_revenue decimal(38,2)"
     )
-    joined = fc.join(ends, ["city", "channel"])
-    assert joined.where(F.col("forecast_date") <= F.col("last")).count() == 0
-    per_series = {r["count"] for r in fc.groupBy("city", "channel").count().collect()}
-    assert per_series == {7}
+    got = {(r.city, r.forecast_date): (r.forecast_net, r.based_on_days) for r in daily_net_forecast(orders).collect()}
+    last = monday + dt.timedelta(22)
+    assert {day for _, day in got} == {last + dt.timedelta(i) for i in range(1, 8)} and len(got) == 14
+    # Mondays 3, 10, 17 and 24 March: 10, 30, 0 and 0.
+    assert got["Lyon", monday + dt.timedelta(28)] == (Decimal("10.00"), 2)
+    assert got["Lyon", last + dt.timedelta(1)] == (Decimal("0.00"), 0)
+    assert got["Nice", last + dt.timedelta(7)] == (Decimal("8.00"), 1)
+    assert got["Nice", last + dt.timedelta(1)] == (None, 0)
+
+
+def test_repeated_refunds(spark):
+    (row,) = duplicate_refund_lines(fx.refunds(spark)).collect()
+    assert tuple(row) == ("RF7", 2, 1, 1, Decimal("2.00"), Decimal("1.00"))
 
 
 def test_hourly_profile_hours_and_days(spark, small_dir):

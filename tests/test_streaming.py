@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyspark.operators import lines, revenue, summary
@@ -82,11 +85,41 @@ def test_refund_totals_stream_upserts(spark, scratch_dir):
     _two_runs(
         scratch_dir,
         landing,
-        lambda: jobs.refund_totals_stream(jobs.read_refund_stream(spark, landing, 1), out, ckpt, buckets=4),
+        lambda: jobs.refund_totals_stream(jobs.read_refund_stream(spark, landing, 1), out, ckpt),
     )
     _same(jobs.read_refund_totals(spark, out), revenue.refunds_per_order(refunds))
 
 
+def test_refund_totals_survive_a_stop_while_writing(spark, scratch_dir, monkeypatch):
+    """The second trigger stops after its rows are written but before it counts as done."""
+    refunds = fx.refunds(spark)
+    first, second = refunds.where(F.col("refund_id") != "RF2"), refunds.where(F.col("refund_id") == "RF2")
+    for i, part in enumerate([first, second]):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"stage{i}"))
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "totals", "ckpt"))
+
+    def run():
+        jobs.refund_totals_stream(jobs.read_refund_stream(spark, landing, 1), out, ckpt)
+
+    _feed(scratch_dir, landing, 0, 1_000_000)
+    run()
+    _feed(scratch_dir, landing, 1, 1_000_100)
+    write = DataFrameWriter.parquet
+
+    def write_then_stop(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert jobs.read_refund_totals(spark, out).count() == revenue.refunds_per_order(refunds).count()
+    run()
+    _same(jobs.read_refund_totals(spark, out), revenue.refunds_per_order(refunds))
+    assert spark.read.parquet(os.path.join(out, "epoch=1")).count() == 1  # only the order that changed
+
+
 def test_dedup_stream_takes_a_day_in_many_triggers(spark, scratch_dir):
     """One batch day over six triggers, with a restart between every two, beside the start of the next day."""
     records = fx.order_records(spark)
