@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import queries
 from tallyspark.operators.customers import customer_current_records
+from tallyspark.operators.distribution import order_value_percentiles
 from tallyspark.operators.refund_reports import duplicate_refund_lines
 from tallyspark.operators.timeseries import daily_net_forecast
 from tests import fixtures as fx
@@ -71,6 +72,19 @@ def test_repeated_refunds(spark):
     assert tuple(row) == ("RF7", 2, 1, 1, Decimal("2.00"), Decimal("1.00"))
 
 
+def test_percentiles_with_ties_and_far_values(spark):
+    """Ten orders: seven of 5.00, then 9.99, 10.00 and one of a million; another city has a single refund-like value."""
+    values = ["5.00"] * 7 + ["9.99", "10.00", "1000000.00"]
+    rows = [("Lyon", Decimal(v)) for v in values] + [("Nice", Decimal("-3.01")), (None, Decimal("1.00"))]
+    orders = spark.createDataFrame(rows, "city string, gross_revenue decimal(38,2)")
+    got = {r.city: tuple(r)[1:] for r in order_value_percentiles(orders).collect()}
+    million = Decimal("1000000.00")
+    assert got == {
+        "Lyon": (10, Decimal("5.00"), Decimal("10.00"), million, million),
+        "Nice": (1, *[Decimal("-3.01")] * 4),
+    }
+
+
 def test_hourly_profile_hours_and_days(spark, small_dir):
     rows = queries.hourly_order_profile(spark, small_dir).collect()
     assert all(1 <= r.weekday <= 7 and 0 <= r.hour <= 23 for r in rows)
