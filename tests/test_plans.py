@@ -65,7 +65,9 @@ def test_hot_customer_partition_is_split(spark, medium_dir):
         for k, v in settings.items():
             spark.conf.set(k, v)
         t = load_tables(spark, medium_dir)
-        df = revenue.surviving_record_contributions(t.order_records, t.customers)
+        # A skewed partition is split between the map tasks that wrote it; the small table is read by only one.
+        records = t.order_records.repartition(8)
+        df = revenue.surviving_record_contributions(records, t.customers)
         df.collect()
         assert "SortMergeJoin(skew=true)" in _plan(df)
     finally:
