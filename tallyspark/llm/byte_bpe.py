@@ -52,12 +52,12 @@ def _token_bytes(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in _ranks(content).items()}
 
 
-def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def _coded(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Each text's words as numbers, end to end; words per text; the distinct words."""
     number: dict[str, int] = {}
     codes, sizes = [], np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
-        words = WORD_START.split(text)
+        words = WORD_START.split(text.as_py())
         sizes[i] = len(words)
         codes.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
     return np.concatenate(codes), sizes, list(number)
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decoded: bool = False
     buckets = bucket_count(docs)
 
     def ask(block):
-        words = _coded(block["text"].to_pylist())[2]
+        words = _coded(block["text"])[2]
         home, table = _dealt(words, buckets), pa.table({"word": words})
         for bucket in np.unique(home):
             yield int(bucket), table.take(pa.array(np.flatnonzero(home == bucket)))
@@ -96,11 +96,14 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decoded: bool = False
             words = part["word"].to_pylist()
             for w in words:
                 if w not in known:
-                    known[w] = encoder.encode_ordinary(w)
-            yield pa.table({"ids": pa.array([known[w] for w in words], pa.list_(pa.uint32()))})
+                    known[w] = np.array(encoder.encode_ordinary(w), np.uint32).tobytes()
+            ids = [known[w] for w in words]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            flat = np.frombuffer(b"".join(ids), np.uint32)
+            yield pa.table({"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
     def finish(block, answers):
-        codes, sizes, words = _coded(block["text"].to_pylist())
+        codes, sizes, words = _coded(block["text"])
         home = _dealt(words, buckets)
         length, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         flat, held = [], 0

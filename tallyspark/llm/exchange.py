@@ -27,6 +27,7 @@ from tallyspark.session import checkpoint_dir
 PACKED = "block long, bucket int, data binary"
 BODY = -1
 BLOCK_BYTES = 16 << 20
+OUTPUT_ROWS = 256  # rows sent back to Spark at once, so that it never holds a whole finished block
 
 
 def pack(table: pa.Table) -> bytes:
@@ -98,8 +99,9 @@ def exchange(
 ) -> DataFrame:
     """Finish every document with what the whole corpus knows about its keys.
 
-    ``ask(block)`` yields (bucket, table of keys); ``answer(tables)`` gets one
-    bucket's tables from all blocks and returns as many tables in that order;
+    ``ask(block)`` yields (bucket, table of keys); ``answer(tables)`` gets an
+    iterator over one bucket's tables, each unpacked when its turn comes, from
+    all blocks and returns as many tables in that order;
     ``finish(block, {bucket: answer})`` returns the output rows.  ``docs`` must
     be ``repeatable``: it is read once for the questions and once for the text.
     """
@@ -109,15 +111,17 @@ def exchange(
             yield _packed([(block, BODY, pack(table))])
 
     def by_bucket(group):
-        parts = [unpack(x) for x in group["data"].to_pylist()]
-        answers = [pack(x) for x in answer(parts)]
+        answers = [pack(x) for x in answer(unpack(x.as_py()) for x in group["data"])]
+        pa.default_memory_pool().release_unused()
         return pa.table([group["block"], group["bucket"], pa.array(answers, pa.binary())], names=["block", "bucket", "data"])
 
     def by_block(group):
         """Blocks of equal content come together here; each is finished."""
         rows = list(zip(group["bucket"].to_pylist(), group["data"].to_pylist()))
         answers = {k: unpack(v) for k, v in rows if k != BODY}
-        return pa.concat_tables([finish(unpack(v), answers) for k, v in rows if k == BODY])
+        done = pa.concat_tables([finish(unpack(v), answers) for k, v in rows if k == BODY])
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_batches(done.to_batches(max_chunksize=OUTPUT_ROWS), done.schema)
 
     answered = questions(docs, ask, block_bytes).groupBy("bucket").applyInArrow(by_bucket, PACKED)
     return answered.unionByName(docs.mapInArrow(bodies, PACKED)).groupBy("block").applyInArrow(by_block, schema)

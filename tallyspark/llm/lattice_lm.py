@@ -167,6 +167,7 @@ def score(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     new = (distinct + 1) / (tokens + distinct + 1)  # how likely a token is one not seen before (Witten-Bell)
 
     def answer(parts):
+        parts = list(parts)
         lattice, count = Lattice(weights), _summed(parts)
         spelled = np.array([lattice.log_probability(word) for word in count]) + log(new)
         seen = np.fromiter(count.values(), float, len(count)) * (1 - new) / max(tokens, 1)

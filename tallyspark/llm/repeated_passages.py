@@ -103,6 +103,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
                 yield group, pa.table({"path": paths[a:b], "again": pa.array(n[a:b] > 1)})
 
     def answer(subtree):
+        subtree = list(subtree)
         paths = np.concatenate([part["path"].to_numpy() for part in subtree])
         order = np.argsort(paths, kind="stable")
         same = np.diff(paths[order]) == 0
