@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import active_flag
@@ -114,3 +114,30 @@ def customer_current_records(customers: DataFrame) -> DataFrame:
         "export_lines",
         (F.col("city_conflict") | F.col("flag_conflict")).alias("conflicting"),
     )
+
+
+def customer_export_history(exports: DataFrame) -> DataFrame:
+    """Dated city and status of every customer, from successive exports of their site.
+
+    ``exports`` has site, run_date and customers, the export's rows in file
+    order; the first row of a customer id counts.  One row per longest stretch
+    of successive exports that hold the customer unchanged, valid from its
+    first export until the site's next export after it (null: still valid).
+    """
+    by_site = Window.partitionBy("site").orderBy("run_date")
+    numbered = exports.withColumn("no", F.row_number().over(by_site)).withColumn("next_date", F.lead("run_date").over(by_site))
+    seen = (
+        numbered.select("site", "run_date", "no", "next_date", F.posexplode("customers").alias("place", "row"))
+        .where(F.col("row.customer_id").isNotNull())
+        .groupBy("site", F.col("row.customer_id").alias("customer_id"), "run_date", "no", "next_date")
+        .agg(F.min_by(F.struct("row.city", active_flag("row.is_active").alias("is_active")), "place").alias("state"))
+    )
+    customer = Window.partitionBy("site", "customer_id").orderBy("no")
+    same = (F.lag("no").over(customer) == F.col("no") - 1) & F.lag("state").over(customer).eqNullSafe(F.col("state"))
+    return (
+        seen.withColumn("begins", F.when(same, 0).otherwise(1))
+        .withColumn("stretch", F.sum("begins").over(customer))
+        .groupBy("site", "customer_id", "stretch", "state")
+        .agg(F.min("run_date").alias("valid_from"), F.max_by("next_date", "no").alias("valid_to"))
+        .select("site", "customer_id", "valid_from", "valid_to", "state.city", "state.is_active")
+    )

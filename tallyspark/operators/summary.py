@@ -8,6 +8,8 @@ daily job always did, so totals need not reconcile with the order relation;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,20 @@ def _non_null(df: DataFrame, *keys: str) -> DataFrame:
     return df.where(cond)
 
 
-def daily_city_sales(order_rev: DataFrame) -> DataFrame:
+def daily_city_sales(order_rev: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Orders, distinct customers, units and money per batch, date, city, channel.
 
+    ``within`` names further columns to keep apart, such as a site.
+
     The exact distinct count is planned by Catalyst as a two-level aggregate
     (first per key and customer, with map-side combine), so a customer or a city
     holding a large share of the orders never concentrates in one task.
     """
     return (
         _non_null(order_rev, "date", "city", "channel")
-        .groupBy(*SUMMARY_KEYS)
+        .groupBy(*within, *SUMMARY_KEYS)
         .agg(*_measures())
-        .select(*SUMMARY_COLUMNS)
+        .select(*within, *SUMMARY_COLUMNS)
     )
 
 

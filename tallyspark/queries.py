@@ -16,11 +16,12 @@ from tallyspark.operators import customer_reports, distribution, lines, models,
 from tallyspark.operators import customers as cust
 from tallyspark.operators import refund_reports, revenue, summary, timeseries
 from tallyspark.plans import daily as jobs
-from tallyspark.plans import history
+from tallyspark.plans import folder_runs, history
 from tallyspark.plans.history import OutputLayout
 from tallyspark.session import work_dir
 from tallyspark.sources import load_tables, read_table
 from tallyspark.sources import order_files as raw
+from tallyspark.sources.input_folders import customer_exports
 
 # Parameters of the named job queries when none is given: the batch day the
 # daily run processes, the day rerun after a backfill, and the run date of the
@@ -500,6 +501,21 @@ def order_files_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.order_files_backfill(spark, t.order_files, t.customers, t.refunds, out)
 
 
+def text_folder_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run of every site and morning from its text folder, published into a fresh output folder."""
+    return folder_runs.run_folders(read_table(spark, tables_dir, "input_folders"), _layout(spark, "text_folders"))
+
+
+def text_folder_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each morning's run from a text folder: published or not, the files that stopped it, and its totals."""
+    return folder_runs.run_log(read_table(spark, tables_dir, "input_folders"))
+
+
+def customer_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's city and status with the days they were valid, from the daily exports."""
+    return cust.customer_export_history(customer_exports(read_table(spark, tables_dir, "input_folders")))
+
+
 # -- models --------------------------------------------------------------------------
 
 

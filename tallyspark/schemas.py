@@ -63,11 +63,21 @@ REFUNDS = T.StructType(
     ]
 )
 
+INPUT_FOLDERS = T.StructType(
+    [
+        T.StructField("site", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 INPUT_TABLES = {
     "customers": CUSTOMERS,
     "order_records": ORDER_RECORDS,
     "order_files": ORDER_FILES,
     "refunds": REFUNDS,
+    "input_folders": INPUT_FOLDERS,
 }
 
 # Column order of the two published relations.
