@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import CUSTOMERS, REFUNDS
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.order_files import with_validation
 
 # A record ends at a line end outside double quotes; a doubled quote closes and opens them again.
@@ -51,7 +52,9 @@ def _with_csv_rows(runs: DataFrame, column: str, names: list[str]) -> DataFrame:
 def customer_exports(folders: DataFrame) -> DataFrame:
     """site, run_date and customers (rows in file order) of every readable customer export."""
     exports = folders.where(F.col("file_name") == "customers.csv").groupBy("site", "run_date").agg(F.max("body").alias("customers"))
-    return _with_csv_rows(exports, "customers", CUSTOMERS.names).where(F.col("customers").isNotNull())
+    checkpoint_dir(folders.sparkSession)
+    # Parsed once before the filter, which would otherwise be pushed below the parsing and repeat it for every row.
+    return _with_csv_rows(exports, "customers", CUSTOMERS.names).checkpoint().where(F.col("customers").isNotNull())
 
 
 def folder_runs(folders: DataFrame) -> DataFrame:
