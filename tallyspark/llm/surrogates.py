@@ -46,6 +46,11 @@ def kind_of(value: Column) -> Column:
     return out
 
 
+def is_personal(value: Column) -> Column:
+    """Whether a matched string is personal data: a number in the form of a card's needs a right check digit."""
+    return (kind_of(value) != "card") | F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", ""))
+
+
 def _number(digest: Column, at: int) -> Column:
     return F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
 
@@ -143,14 +148,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .checkpoint()
     )
     mentions = found.select("row", F.posexplode("values").alias("place", "value"))
-    drawn = draw(mentions.select("value").distinct(), key)
-    fresh = (
-        mentions.join(drawn.select("value", "surrogate"), "value")
+    drawn = draw(mentions.select("value").distinct().filter(is_personal(F.col("value"))), key)
+    fresh = (  # what is not personal stands for itself
+        mentions.join(drawn.select("value", "surrogate"), "value", "left")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("fresh"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", F.coalesce("surrogate", "value").alias("surrogate")))).alias("fresh"),
+            F.count("surrogate").cast("int").alias("n_replaced"),
+        )
     )
     between = F.split("doc.text", ANY, -1)
     text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("fresh.surrogate", i), F.lit("")))), "")
     replaced = found.join(fresh, "row").withColumn("new_text", text)
     columns = [F.col("new_text").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in names]
-    return plain.unionByName(replaced.select(*columns, F.size("fresh").alias("n_replaced")))
+    return plain.unionByName(replaced.select(*columns, "n_replaced"))
