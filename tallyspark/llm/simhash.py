@@ -10,6 +10,7 @@ Each cell of comparisons reports its links as a star, never as all pairs.
 
 from __future__ import annotations
 
+import hashlib
 from itertools import combinations
 
 import numpy as np
@@ -46,14 +47,28 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of every text; a null or empty text has 0."""
+    """doc_id, text_sha256 and fingerprint (a signed 64-bit integer) of every text; a null or empty text has fingerprint 0."""
 
     def run(batches):
         for batch in batches:
-            found = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.record_batch([batch["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            texts = batch["text"].to_pylist()
+            found = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
+            digests = pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
+            yield pa.record_batch([batch["doc_id"], digests, pa.array(found.view(np.int64))], names=["doc_id", "text_sha256", "fingerprint"])
 
-    return documents(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return documents(docs).mapInArrow(run, "doc_id long, text_sha256 string, fingerprint long")
+
+
+def _first_of_components(marked: DataFrame, radius: int) -> DataFrame:
+    """Every fingerprint with ``first``, the least (no_id, doc_id, text_sha256) of its component."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256")
+    values = marked.groupBy("fingerprint").agg(F.min(row).alias("least"))
+    joined = connected_components(links(values, radius))
+    rooted = values.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("component", "fingerprint")
+    )
+    firsts = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return rooted.select("fingerprint", "root").join(firsts, "root").select("fingerprint", "first")
 
 
 def planes(values: np.ndarray) -> np.ndarray:
@@ -142,17 +157,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
-    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    joined = connected_components(links(values, radius))
-    rooted = values.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("component", "fingerprint")
-    )
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.select("fingerprint", "root").join(names, "root").select("fingerprint", "component_id")
+    named = _first_of_components(marked, radius).select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The row of each component with the smallest doc_id; a doc_id names one document."""
-    kept = near_duplicates(docs, shingle, radius).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, kept, {"doc_id": F.col("doc_id").cast("long")})
+    """One row of each component, the one with the smallest doc_id, and among texts of one doc_id or none the smallest SHA-256."""
+    checkpoint_dir(docs.sparkSession)
+    marked = fingerprints(docs, shingle).checkpoint()
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_sha256") == F.col("first.text_sha256"))
+    kept = marked.join(_first_of_components(marked, radius), "fingerprint").filter(first)
+    text = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    return keep_rows(docs, kept, {"doc_id": F.col("doc_id").cast("long"), "text_sha256": text})
