@@ -72,15 +72,20 @@ def _named(parts: list[pa.RecordBatch]) -> tuple[int, pa.Table]:
 
 
 def repeatable(df: DataFrame) -> DataFrame:
-    """``df`` itself if a lost task would read the same rows in the same order, else its checkpoint.
+    """The rows of ``df`` in partitions that stay the same however often and whenever they are read.
 
-    Rows straight from files do; rows out of a shuffle may come in another order.
+    Rows straight from files are read again from them.  Spark cuts files by the
+    cores present when a scan is planned, so the scan is planned here, once, and
+    shared by all who read the result.  Rows out of a shuffle may come in
+    another order, so they are checkpointed.
     """
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan:
+    execution = df._jdf.queryExecution()
+    if "Exchange" in execution.executedPlan().toString():
         checkpoint_dir(df.sparkSession)
         return df.checkpoint()
-    return df
+    planned = execution.toRdd()
+    planned.getNumPartitions()
+    return DataFrame(df.sparkSession._jsparkSession.internalCreateDataFrame(planned, df._jdf.schema(), False), df.sparkSession)
 
 
 def questions(docs: DataFrame, ask: Callable, block_bytes: int = BLOCK_BYTES) -> DataFrame:
