@@ -61,6 +61,14 @@ def _word(digest: Column, at: int, syllables: int, script: str = "latin") -> Col
     return F.concat(*[F.element_at(known, _number(digest, at + 4 * i) % len(SYLLABLES[script]) + 1) for i in range(syllables)])
 
 
+def _growing_word(digest: Column, syllables: int, attempt: Column, script: str) -> Column:
+    """An invented word that is one syllable longer with each attempt, so that there are always enough of them."""
+    known = F.array(*map(F.lit, SYLLABLES[script]))
+    number = lambda i: F.conv(F.substring(digest, i * 4 + 1, F.lit(4)), 16, 10).cast("int")
+    places = F.sequence(F.lit(0), F.least(attempt + syllables, F.lit(16)) - 1)
+    return F.array_join(F.transform(places, lambda i: F.element_at(known, number(i) % len(SYLLABLES[script]) + 1)), "")
+
+
 def _digits(value: Column, digest: Column) -> Column:
     """``value`` with every digit drawn anew; other characters stay."""
     drawn = F.translate(digest, "abcdef", "273849")
@@ -81,19 +89,11 @@ def _card(value: Column, digest: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, secret: Column) -> Column:
-    """The same title with an invented name of its gender and script; a surname stays itself beside any given name."""
-    part = lambda i: F.regexp_extract(value, r"^(\S+) (\S+?)(?: (\S+))?$", i)
-    title, first, last = part(1), part(2), part(3)
-    out = None
-    for style, titles in TITLES:
-        script = style.split("_")[1]
-        surname = F.sha2(F.concat_ws("|", secret, F.lit("surname"), F.when(last == "", first).otherwise(last)), 256)
-        given = F.concat(_word(F.sha2(F.concat_ws("|", secret, F.lit(style), first), 256), 1, 2, script), F.lit(ENDINGS[style]))
-        drawn = F.concat_ws(" ", title, F.when(last != "", F.initcap(given)), F.initcap(_word(surname, 1, 5, script)))
-        mine = title.rlike(rf"^(?:{titles})\.?$")
-        out = F.when(mine, drawn) if out is None else out.when(mine, drawn)
-    return out
+def _name_parts(value: Column) -> list[Column]:
+    """Title, given name (or none), surname and style of a titled name."""
+    title, given, surname = (F.regexp_extract(value, r"^(\S+) (?:(\S+) )?(\S+)$", i) for i in (1, 2, 3))
+    style = F.coalesce(*[F.when(title.rlike(rf"^(?:{titles})\.?$"), style) for style, titles in TITLES])
+    return [title.alias("title"), given.alias("given"), surname.alias("surname"), style.alias("style")]
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
@@ -102,29 +102,54 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat_ws("|", secret, kind, value), 256)
     local = F.concat(_word(digest, 1, 4), F.when(value.rlike("[0-9]@"), F.concat(F.lit("."), _number(digest, 40) % 90 + 10)).otherwise(""))
     country = F.regexp_extract(value, r"^(?:\+[0-9]{1,3}[ .-]?)?", 0)
+    names = F.lit(None).cast("string")
+    for style, ending in ENDINGS.items():
+        script = style.split("_")[1]
+        names = F.when(kind == f"given_{style}", F.concat(_growing_word(digest, 2, attempt, script), F.lit(ending))).otherwise(names)
+        names = F.when(kind == f"surname_{script}", _growing_word(digest, 5, attempt, script)).otherwise(names)
     return (
         F.when(kind == "email", F.concat(local, F.lit("@"), _word(digest, 20, 3), F.lit(".example")))
         .when(kind == "ipv4", F.concat_ws(".", *[_number(digest, at) % 254 + 1 for at in (1, 5, 9, 13)]))
         .when(kind == "card", _card(value, digest))
         .when(kind == "phone", F.concat(country, _digits(F.substring(value, F.char_length(country) + 1, F.char_length(value)), digest)))
-        .otherwise(_name(value, secret))
+        .otherwise(F.initcap(names))
     )
 
 
-def draw(values: DataFrame, key: str) -> DataFrame:
-    """value, kind and surrogate of distinct values: surrogates are distinct and none of them is a value."""
-    drawn = values.select("value", kind_of(F.col("value")).alias("kind"), F.lit(0).alias("attempt"))
+def _draw_distinct(values: DataFrame, key: str) -> DataFrame:
+    """value, kind and surrogate of distinct values and kinds: surrogates are distinct and none of them is a value."""
+    drawn = values.select("value", "kind", F.lit(0).alias("attempt"))
     while True:
         drawn = drawn.select("value", "kind", "attempt", surrogate(F.col("value"), F.col("kind"), key, F.col("attempt")).alias("surrogate")).checkpoint()
-        order = Window.partitionBy("surrogate").orderBy("attempt", "value")
-        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+        order = Window.partitionBy("surrogate").orderBy("attempt", "value", "kind")
+        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
         checked = drawn.withColumn("place", F.row_number().over(order)).join(real, "surrogate", "left")
         clash = (F.col("place") > 1) | F.col("real").isNotNull()
         if checked.filter(clash).isEmpty():
-            return drawn
+            return drawn.select("value", "kind", "surrogate")
         drawn = checked.select("value", "kind", (F.col("attempt") + clash.cast("int")).alias("attempt"))
 
 
+def draw(values: DataFrame, key: str) -> DataFrame:
+    """value, kind and surrogate of distinct values: surrogates are distinct and none of them is a value.
+
+    Surnames and given names are drawn on their own, so a family shares its
+    surname under all titles, and different names stay different.
+    """
+    known = values.select("value", kind_of(F.col("value")).alias("kind"))
+    names = known.filter("kind = 'name'").select("value", *_name_parts(F.col("value")))
+    names = names.withColumn("surname_kind", F.concat(F.lit("surname_"), F.substring_index("style", "_", -1))).withColumn(
+        "given_kind", F.concat(F.lit("given_"), "style")
+    )
+    parts = F.array(F.struct(F.col("surname").alias("value"), F.col("surname_kind").alias("kind")), F.struct(F.col("given").alias("value"), F.col("given_kind").alias("kind")))
+    single = names.select(F.explode(parts).alias("part")).select("part.*").filter("value != ''").distinct()
+    drawn = _draw_distinct(known.filter("kind != 'name'").unionByName(single), key)
+    part = lambda name: drawn.select(F.col("value").alias(name), F.col("kind").alias(f"{name}_kind"), F.col("surrogate").alias(f"new_{name}"))
+    named = names.join(part("surname"), ["surname", "surname_kind"]).join(part("given"), ["given", "given_kind"], "left")
+    whole = named.select("value", F.lit("name").alias("kind"), F.concat_ws(" ", "title", "new_given", "new_surname").alias("surrogate"))
+    return drawn.filter(~F.col("kind").rlike("^(?:surname|given)_")).unionByName(whole)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and n_replaced, how many stand in it.
 
