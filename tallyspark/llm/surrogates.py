@@ -14,19 +14,40 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import checkpoint_dir
 
-# Titles, by the gender and script of the names that follow them.
+# Titles, by the gender and script of the names that follow them.  "M." is one only with its full stop, and not in "p.M.".
 TITLES = (
-    ("male_latin", "Mr|Mister|Sir|Herr|Herrn|Monsieur|Señor"),
-    ("female_latin", "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mademoiselle|Señora|Señorita"),
+    ("male_latin", r"Mr|Mister|Sir|Lord|Herr|Herrn|Monsieur|(?<!\.)M(?=\.)|Señor|Sr|Don"),
+    ("female_latin", "Mrs|Ms|Miss|Madam|Lady|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Doctora|Dra|Profesora"),
+    ("any_latin", "Mx|Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesor|Rev|Reverend"),
     ("male_cyrillic", "Господин|господин"),
     ("female_cyrillic", "Госпожа|госпожа"),
 )
-TITLED = r"(?<!\p{L})(?:" + "|".join(t for _, t in TITLES) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})"
+ONE_TITLE = "(?:" + "|".join(t for _, t in TITLES) + r")(?!\p{L})\.?"
+TITLE = rf"{ONE_TITLE}(?: {ONE_TITLE})*+"  # "Frau Prof. Dr."
+# Smith, McDonald, O'Brien, Smith-Jones
+NAME = r"\p{Lu}(?:\p{Ll}+|['’](?=\p{Lu}\p{Ll}))(?:['’-]?\p{Lu}\p{Ll}+)*+(?!\p{L})"
+INITIALS = r"(?:\p{Lu}\.)+"
+GIVEN = rf"(?:{NAME}|{INITIALS})(?: {INITIALS})*"
+SURNAME_ALONE = rf"(?:(?:von|van|zu|de|del|di|du|da)(?: (?:der|den|dem|la|las|los))? |[Dd]['’])?{NAME}"
+TITLED = rf"(?<!\p{{L}}){TITLE} (?:{GIVEN} {NAME}|{SURNAME_ALONE})"
+# Country codes; no code begins with another one.
+COUNTRY = r"(?:\+|00(?=[34]))(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+_DIGIT = r"(?:[ ./()-]{0,2}[0-9])"
+PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
+    rf"\+1{_DIGIT}{{10}}",
+    rf"(?:\+|00)3[34](?: ?\(0\))?{_DIGIT}{{9}}",  # France, Spain
+    rf"(?!(?:\+1|(?:\+|00)3[34])){COUNTRY}(?: ?\(0\))?{_DIGIT}{{7,11}}",
+    r"[2-9][0-9]{9}",  # North America, without separators
+    r"0[1-9](?<gap>[ .-]?)[0-9]{2}(?:\k<gap>[0-9]{2}){3}",  # France
+    r"\(?0[1-9][0-9]{1,4}\)?(?: ?[/-] ?| )(?:[0-9][ -]?){4,8}[0-9]",  # Germany, Britain: area code, number
+    r"[67][0-9]{8}|[6-9][0-9]{2}(?: [0-9]{3}){2}|[89][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2}",  # Spain
+)
 KINDS = (
     ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ipv4", r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"),
     ("card", r"(?<![A-Za-z0-9])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?![A-Za-z0-9])"),
-    ("phone", r"(?<![A-Za-z0-9])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9])"),
+    ("phone", r"(?<![A-Za-z0-9])(?<![0-9][.,])(?=[+(0-9])(?:" + "|".join(PHONES) + r")(?![A-Za-z0-9]|[.,][0-9])"),
     ("name", TITLED),
 )
 ANY = "|".join(pattern for _, pattern in KINDS)
@@ -35,7 +56,7 @@ SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ga go ka ke la le li lo ma me mi mo na ne ni no ra re ri ro sa se".split(),
     "cyrillic": "ба бе би бо да де ди до фа фе га го ка ке ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са се".split(),
 }
-ENDINGS = {"male_latin": "n", "female_latin": "lia", "male_cyrillic": "н", "female_cyrillic": "лия"}
+ENDINGS = {"male_latin": "n", "female_latin": "lia", "any_latin": "ris", "male_cyrillic": "н", "female_cyrillic": "лия"}
 
 
 def kind_of(value: Column) -> Column:
@@ -91,8 +112,8 @@ def _card(value: Column, digest: Column) -> Column:
 
 def _name_parts(value: Column) -> list[Column]:
     """Title, given name (or none), surname and style of a titled name."""
-    title, given, surname = (F.regexp_extract(value, r"^(\S+) (?:(\S+) )?(\S+)$", i) for i in (1, 2, 3))
-    style = F.coalesce(*[F.when(title.rlike(rf"^(?:{titles})\.?$"), style) for style, titles in TITLES])
+    title, given, surname = (F.regexp_extract(value, rf"^({TITLE}) (?:({GIVEN}) (?={NAME}$))?(.+)$", i) for i in (1, 2, 3))
+    style = F.coalesce(*[F.when(title.rlike(rf"^(?:{titles})(?!\p{{L}})"), style) for style, titles in TITLES])
     return [title.alias("title"), given.alias("given"), surname.alias("surname"), style.alias("style")]
 
 
@@ -101,7 +122,8 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     secret = F.concat_ws("|", F.lit(key), attempt)
     digest = F.sha2(F.concat_ws("|", secret, kind, value), 256)
     local = F.concat(_word(digest, 1, 4), F.when(value.rlike("[0-9]@"), F.concat(F.lit("."), _number(digest, 40) % 90 + 10)).otherwise(""))
-    country = F.regexp_extract(value, r"^(?:\+[0-9]{1,3}[ .-]?)?", 0)
+    # The country code, a leading zero and the digit that tells the kind of line stay.
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY}[ .-]?)?(?:\(0\) ?)?\(?0?[1-9]?", 0)
     names = F.lit(None).cast("string")
     for style, ending in ENDINGS.items():
         script = style.split("_")[1]
