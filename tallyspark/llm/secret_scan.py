@@ -3,7 +3,7 @@
 Three kinds have a known form.  Others are told by their randomness: within a
 candidate string, a window slides over the characters of one class, and its
 Shannon entropy is kept up to date by the counts of the one character that
-leaves and the one that enters.  Known harmless strings are let through.
+leaves and the one that enters.  Known harmless parts are left out.
 """
 
 from __future__ import annotations
@@ -22,17 +22,18 @@ KNOWN = (
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}"),
 )
 LEAST_VALUE = 12
-# Character class, window, and the bits per character from which its strings count as random.
+# Character class, window, and the bits per character from which its strings count as random: with a digit, and without.
+# Words joined by signs come close to random letters, so strings with signs but no digit need more.
 CLASSES = (
-    ("[0-9A-F]", 24, 3.2),
-    ("[A-Za-z0-9+/_-]", 24, 3.9),
+    ("[0-9A-F]", 24, 3.2, 3.2),
+    ("[A-Za-z0-9+/_-]", 24, 3.9, 4.1),
+    ("[A-Za-z0-9]", 16, 3.5, 3.6),
 )
-# Candidates that hold one of these are no secrets: identifiers, digests named as such, and placeholders.
+# Parts of candidates that are no secrets: identifiers, digests named as such, and words with a placeholder in them.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}",
-    r"^sha(256|384|512)-",
-    r"(?i)example|sample|dummy|placeholder|changeme",
-    r"(?i)0123456789|abcdefgh",
+    r"^sha(?:256-[A-Za-z0-9+/_-]{43}|384-[A-Za-z0-9+/_-]{64}|512-[A-Za-z0-9+/_-]{86})",
+    r"(?i:[A-Z0-9]*(?:example|sample|dummy|placeholder|changeme|0123456789|abcdefgh)[A-Z0-9]*)",
 )
 
 
@@ -59,17 +60,19 @@ def highest_entropy(text: Column, window: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, slide, lambda state: state["best"])
 
 
-def _random(text: Column, known: Column, allowed: tuple[str, ...], chars: str, window: int, least: float) -> Column:
-    """Spans of random strings of one character class that no known span touches."""
+def _random(text: Column, known: Column, allowed: tuple[str, ...], chars: str, window: int, least: float, least_plain: float) -> Column:
+    """Spans of strings of one character class that no known span touches and that are random beside their allowed parts."""
+
+    def random(part: Column) -> Column:
+        enough = F.when(part.rlike("[0-9]"), least).otherwise(least_plain)
+        return (F.char_length(part) >= window) & (highest_entropy(part, window) >= enough)
 
     def kept(x: Column) -> Column:
-        good = ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-        for pattern in allowed:
-            good &= ~x["text"].rlike(pattern)
-        return good & (highest_entropy(x["text"], window) >= least)
+        free = ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+        parts = F.split(x["text"], "|".join(allowed), -1) if allowed else F.array(x["text"])
+        return free & F.exists(parts, random)
 
-    digit_inside = r"(?=[^0-9\s]*+[0-9])"
-    return F.filter(spans(text, rf"(?<!{chars}){digit_inside}{chars}{{{window},}}"), kept)
+    return F.filter(spans(text, rf"(?<!{chars}){chars}{{{window},}}"), kept)
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -92,9 +95,10 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     rows = rows.withColumn("assign", F.filter("assign", long_value))
     known = F.concat(*[listed(F.col(kind), i, kind) for i, (kind, _) in enumerate(KNOWN)])
     rows = rows.select("doc_id", "text", known.alias("known"))
-    random = F.array_distinct(F.concat(*[_random(text, F.col("known"), allowed, *one) for one in CLASSES]))
-    added = listed(random, len(KNOWN), "random")
-    return rows.select("doc_id", F.array_sort(F.concat("known", added)).alias("secrets"))
+    for one in CLASSES:  # what one class has found is known to the next
+        found = listed(_random(text, F.col("known"), allowed, *one), len(KNOWN), "random")
+        rows = rows.select("doc_id", "text", F.concat("known", found).alias("known"))
+    return rows.select("doc_id", F.array_sort("known").alias("secrets"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
