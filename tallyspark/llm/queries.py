@@ -10,6 +10,7 @@ from tallyspark.llm import (
     chunk_recipes,
     compression_quality,
     lattice_lm,
+    license_notices,
     mixture,
     repeated_passages,
     secret_scan,
@@ -73,3 +74,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document by word counts and by a word-piece lattice."""
     return lattice_lm.score(_table(spark, tables_dir, "documents"))
+
+
+def licenses_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names, by exact phrases and by notices with typing errors."""
+    return license_notices.license_report(_table(spark, tables_dir, "documents"))
