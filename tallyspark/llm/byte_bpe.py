@@ -131,7 +131,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decoded: bool = False
         return table.append_column("decoded", pa.array(back, pa.binary())) if decoded else table
 
     schema = "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * decoded
-    return exchange(docs, ask, answer, finish, schema)
+    return exchange(docs, ask, answer, finish, schema, buckets)
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

@@ -26,7 +26,9 @@ from tallyspark.session import checkpoint_dir
 
 PACKED = "block long, bucket int, data binary"
 BODY = -1
+PARTS = "spark.sql.files.minPartitionNum"
 BLOCK_BYTES = 16 << 20
+PARTS_PER_BUCKET = 4
 OUTPUT_ROWS = 256  # rows sent back to Spark at once, so that it never holds a whole finished block
 
 
@@ -74,37 +76,41 @@ def _named(parts: list[pa.RecordBatch]) -> tuple[int, pa.Table]:
 def repeatable(df: DataFrame) -> DataFrame:
     """The rows of ``df`` in partitions that stay the same however often and whenever they are read.
 
-    Rows straight from files are read again from them.  Spark cuts files by the
-    cores present when a scan is planned, so the scan is planned here, once, and
-    shared by all who read the result.  Rows out of a shuffle may come in
+    Rows straight from files are read again from them.  Spark cuts small files
+    by the cores present when a scan starts, which a lost executor changes, so a
+    session that does not say into how many parts at least gets today's number
+    (spark.sql.files.minPartitionNum).  Rows out of a shuffle may come in
     another order, so they are checkpointed.
     """
-    execution = df._jdf.queryExecution()
-    if "Exchange" in execution.executedPlan().toString():
-        checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        checkpoint_dir(spark)
         return df.checkpoint()
-    planned = execution.toRdd()
-    planned.getNumPartitions()
-    return DataFrame(df.sparkSession._jsparkSession.internalCreateDataFrame(planned, df._jdf.schema(), False), df.sparkSession)
+    if not spark.conf.get(PARTS, None):
+        spark.conf.set(PARTS, spark.sparkContext.defaultParallelism)
+    return df
 
 
-def questions(docs: DataFrame, ask: Callable, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The packed questions of all blocks: (block, bucket, data)."""
+def questions(docs: DataFrame, ask: Callable, buckets: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The packed questions of all blocks: (block, bucket, data), each bucket in a partition of its own.
+
+    A bucket costs work rather than bytes, so it must not share a task with others because it is small.
+    """
 
     def run(batches):
         for block, table in blocks(batches, block_bytes):
             asked = [(block, bucket, pack(part)) for bucket, part in ask(table)]
             yield _packed(asked)
 
-    return docs.mapInArrow(run, PACKED)
+    return docs.mapInArrow(run, PACKED).repartitionById(buckets, F.col("bucket"))
 
 
 def exchange(
-    docs: DataFrame, ask: Callable, answer: Callable, finish: Callable, schema: str, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, ask: Callable, answer: Callable, finish: Callable, schema: str, buckets: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Finish every document with what the whole corpus knows about its keys.
 
-    ``ask(block)`` yields (bucket, table of keys); ``answer(tables)`` gets an
+    ``ask(block)`` yields (bucket below ``buckets``, table of keys); ``answer(tables)`` gets an
     iterator over one bucket's tables, each unpacked when its turn comes, from
     all blocks and returns as many tables in that order;
     ``finish(block, {bucket: answer})`` returns the output rows.  ``docs`` must
@@ -128,13 +134,13 @@ def exchange(
         pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(done.to_batches(max_chunksize=OUTPUT_ROWS), done.schema)
 
-    answered = questions(docs, ask, block_bytes).groupBy("bucket").applyInArrow(by_bucket, PACKED)
+    answered = questions(docs, ask, buckets, block_bytes).groupBy("bucket").applyInArrow(by_bucket, PACKED)
     return answered.unionByName(docs.mapInArrow(bodies, PACKED)).groupBy("block").applyInArrow(by_block, schema)
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """As many buckets as shuffle partitions, so each task gets about one."""
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """As many buckets as shuffle partitions, and more for an input of very many parts, so that none outgrows a task."""
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions() // PARTS_PER_BUCKET)
 
 
 def documents(docs: DataFrame) -> DataFrame:

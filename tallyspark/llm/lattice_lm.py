@@ -139,7 +139,8 @@ def train(docs: DataFrame, vocabulary: bytes) -> tuple[Lattice, int, int]:
         names = [*named, *(pieces.id_to_piece(int(i)) for i in at)]
         return pa.table({"kind": pa.array([*["total"] * 3, *["piece"] * len(at)]), "name": names, "n": pa.array([*named.values(), *sums[at]], pa.float64())})
 
-    asked = questions(docs, _asker(bucket_count(docs)))
+    buckets = bucket_count(docs)
+    asked = questions(docs, _asker(buckets), buckets)
     sums = asked.groupBy("bucket").applyInArrow(count, "kind string, name string, n double").groupBy("kind", "name").agg(F.sum("n").alias("n"))
     rows = sums.collect()  # one row per piece of the vocabulary
     total = {"tokens": 0.0, "distinct": 0.0, "end": 0.0} | {r.name: r.n for r in rows if r.kind == "total"}
@@ -199,4 +200,4 @@ def score(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return exchange(docs, _asker(buckets), answer, finish, schema)
+    return exchange(docs, _asker(buckets), answer, finish, schema, buckets)

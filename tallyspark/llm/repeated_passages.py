@@ -144,4 +144,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
         )
 
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<first:int,words:int>>, kept string"
-    return exchange(docs, ask, answer, finish, schema, TEXT_BYTES)
+    return exchange(docs, ask, answer, finish, schema, len(cuts) + 1, TEXT_BYTES)
