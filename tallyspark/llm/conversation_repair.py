@@ -178,8 +178,10 @@ def _streams(turns: DataFrame) -> DataFrame:
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role"), F.lit(" ")).alias("role"),
         F.coalesce(F.col("text"), F.lit(" ")).alias("text"),
-    ).repartition("conv_id")
-    same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
+    )
+    # By a key of its own: a partitioning by conv_id left by an earlier join may have been split or merged since.
+    rows = rows.withColumn("key", F.xxhash64("conv_id")).repartition("key")
+    same = Window.partitionBy("key", "conv_id", "role", "text").orderBy("turn")
     fault = (
         F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), BLANK)
         .when(F.row_number().over(same) > 1, DUPLICATE)

@@ -51,7 +51,8 @@ def _paths(turns: DataFrame, ids: DataFrame) -> DataFrame:
     start = ids.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
     start = start.select("conv_id", F.lit(False).alias("spoken"), F.lit(None).cast("long").alias("turn"), F.lit(b"").alias("said"), F.lit(0).cast("long").alias("bytes"))
     rows = said.unionByName(start).filter("conv_id is not null")
-    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "spoken", F.col("turn").asc_nulls_first(), "said")
+    # By a key of its own: a partitioning by conv_id left by an earlier join may have been split or merged since.
+    rows = rows.withColumn("key", F.xxhash64("conv_id")).repartition("key").sortWithinPartitions("conv_id", "spoken", F.col("turn").asc_nulls_first(), "said")
 
     def run(batches):
         waiting, digest, depth = None, b"", 0
