@@ -764,3 +764,24 @@ WITH obj AS (SELECT o, json_keys(o) AS k FROM ({_ORDER_OBJECTS})),
     SELECT 'item', 'unit_price', 'string_number' FROM it WHERE json_type(i, '$.unit_price') = 'VARCHAR')
 SELECT level, key_name, issue, CAST(COUNT(*) AS BIGINT) AS objects FROM issues GROUP BY 1, 2, 3
 """
+
+_CURRENT = f"""
+WITH days AS (SELECT DISTINCT batch_date AS day FROM order_records),
+ delivered AS (SELECT DISTINCT batch_date, order_id FROM order_records WHERE order_id IS NOT NULL),
+ latest AS (SELECT day, order_id, MAX(batch_date) AS batch_date FROM days JOIN delivered ON batch_date <= day GROUP BY 1, 2),
+ s AS (SELECT day, date, city, channel, COUNT(*) AS o, COUNT(DISTINCT customer_id) AS u, SUM(items_sold) AS i,
+         SUM(gross_revenue) AS g, SUM(refunds_amount) AS r, SUM(net_revenue) AS n
+       FROM latest JOIN ({ORDER_REVENUE_KEEP_FIRST_SQL}) USING (batch_date, order_id)
+       WHERE date IS NOT NULL AND city IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2, 3, 4)"""
+
+# The summary of the orders current on each day, minus that of the day before.
+INCREMENTAL_CITY_SALES_SQL = f"""{_CURRENT},
+ following AS (SELECT day, LEAD(day) OVER (ORDER BY day) AS next_day FROM days),
+ d AS (SELECT * FROM s UNION ALL
+       SELECT next_day, date, city, channel, -o, -u, -i, -g, -r, -n FROM s JOIN following USING (day) WHERE next_day IS NOT NULL)
+SELECT day AS batch_date, date, city, channel, CAST(SUM(o) AS BIGINT) AS orders_count, CAST(SUM(u) AS BIGINT) AS unique_customers,
+  CAST(SUM(i) AS BIGINT) AS items_sold, {_money('SUM(g)')} AS gross_revenue_eur, {_money('SUM(r)')} AS refunds_eur,
+  {_money('SUM(n)')} AS net_revenue_eur
+FROM d GROUP BY 1, 2, 3, 4
+HAVING SUM(o) <> 0 OR SUM(u) <> 0 OR SUM(i) <> 0 OR SUM(g) <> 0 OR SUM(r) <> 0 OR SUM(n) <> 0
+"""

@@ -24,6 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions import money_sum0
 from tallyspark.operators.lines import rejected_items
 from tallyspark.operators.revenue import order_revenue
 from tallyspark.operators.summary import daily_city_sales
@@ -83,12 +84,19 @@ def run_batches(
         mine = F.col("batch_date").isin(days)
         h.write_rejects_csv(rejects.where(mine), out, days)
         h.write_summary_csv(summary.where(mine), out, days)
-        h.write_partitioned(orders.where(mine), out.orders_clean, days, history)
-        h.write_partitioned(summary.where(mine), out.daily_city_sales, days, history)
-        h.record_completed(spark, out, days, run_id)
+        publish_history(spark, orders.where(mine), summary.where(mine), out, days, history, run_id)
     return summary
 
 
+def publish_history(
+    spark: SparkSession, orders: DataFrame, summary: DataFrame, out: OutputLayout, days: list[dt.date], history: str, run_id: str
+) -> None:
+    """Write one run's rows to both histories, each row with its ``run_id``, then record the run as complete."""
+    h.write_partitioned(orders.withColumn("run_id", F.lit(run_id)), out.orders_clean, days, history)
+    h.write_partitioned(summary.withColumn("run_id", F.lit(run_id)), out.daily_city_sales, days, history)
+    h.record_completed(spark, out, days, run_id)
+
+
 def daily_batch_run(
     spark: SparkSession,
     records: DataFrame,
@@ -240,6 +248,39 @@ def orders_as_of_run(records: DataFrame, customers: DataFrame, refunds: DataFram
     )
 
 
+def remove_superseded_runs(spark: SparkSession, out: OutputLayout) -> DataFrame:
+    """Keep only each batch's latest complete run in both histories, so that nothing counts twice.
+
+    A run is complete once the manifest names it.  Batches with one run, or
+    without a complete one, are left untouched, so a second clean-up changes
+    nothing.  Returns one row per batch of the orders history: runs, and rows
+    and net revenue before and after.
+    """
+    checkpoint_dir(spark)
+    completed = spark.read.schema(h.MANIFEST_SCHEMA).parquet(out.manifest)
+    latest = completed.groupBy("batch_date").agg(F.max_by("run_id", F.struct("completed_at", "run_id")).alias("latest_run"))
+    orders, summary = (h.read_history(spark, path) for path in (out.orders_clean, out.daily_city_sales))
+
+    def state(rows: DataFrame, name: str) -> DataFrame:
+        sums = [F.count(F.lit(1)).alias(f"rows_{name}"), money_sum0("net_revenue").alias(f"net_{name}")]
+        return rows.groupBy("batch_date").agg(F.count_distinct("run_id").cast("int").alias("runs"), *sums)
+
+    before = state(orders, "before").checkpoint(eager=True)
+    runs = orders.select("batch_date", "run_id").union(summary.select("batch_date", "run_id")).distinct()
+    repeated = runs.join(latest, "batch_date").groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    doubled = sorted(h.present_batches(repeated))
+    if doubled:
+        for rows, path in ((orders, out.orders_clean), (summary, out.daily_city_sales)):
+            mine = rows.where(F.col("batch_date").isin(doubled)).join(latest, "batch_date").where(F.col("run_id") == F.col("latest_run"))
+            # Checkpointed, because the files that they are read from are replaced.
+            h.write_partitioned(mine.select(*rows.columns).checkpoint(eager=True), path, doubled, "replace_batch")
+    after = state(h.read_history(spark, out.orders_clean), "after").drop("runs")
+    none = {"rows_after": 0, "net_after": 0}
+    return before.join(after, "batch_date", "left").fillna(none).select(
+        "batch_date", "runs", "rows_before", "net_before", "rows_after", F.col("net_after").cast("decimal(38,2)").alias("net_after")
+    )
+
+
 def restate_refunds(
     spark: SparkSession, refunds: DataFrame, out: OutputLayout, restated: DataFrame
 ) -> None:

@@ -192,7 +192,7 @@ def write_rejects_csv(rejects: DataFrame, out: OutputLayout, batches: list[dt.da
     Each batch gets one folder; a small batch is one file, a large one is
     split over several part files (each with the header) so no single task
     writes a whole day.  A batch without rejects gets no folder; where
-    an earlier run left one, it is overwritten with an empty result.
+    an earlier run left one, its files are removed by overwriting.
     """
     present = present_batches(rejects)
     if present:
@@ -210,8 +210,16 @@ def write_rejects_csv(rejects: DataFrame, out: OutputLayout, batches: list[dt.da
     for batch in sorted(set(batches) - present):
         folder = batch_partition(out.rejects_csv, batch)
         if path_exists(rejects.sparkSession, folder):
-            empty = rejects.where(F.lit(False)).drop("batch_date").coalesce(1)
-            empty.write.mode("overwrite").option("sep", ";").csv(folder)
+            clear_folder(rejects.drop("batch_date"), folder)
+
+
+def clear_folder(like: DataFrame, folder: str) -> None:
+    """Overwrite an earlier run's folder with nothing: no data file stays.
+
+    Rows written by partition open a file only when the first of them comes.
+    """
+    empty = like.where(F.lit(False))
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(empty.columns[0]).csv(folder)
 
 
 def record_completed(spark: SparkSession, out: OutputLayout, batches: list[dt.date], run_id: str) -> None:

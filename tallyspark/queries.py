@@ -16,7 +16,7 @@ from tallyspark.operators import customer_reports, distribution, lines, models,
 from tallyspark.operators import customers as cust
 from tallyspark.operators import refund_reports, revenue, summary, timeseries
 from tallyspark.plans import daily as jobs
-from tallyspark.plans import folder_runs, history
+from tallyspark.plans import folder_runs, history, incremental
 from tallyspark.plans.history import OutputLayout
 from tallyspark.session import work_dir
 from tallyspark.sources import load_tables, read_table
@@ -516,6 +516,17 @@ def customer_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.customer_export_history(customer_exports(read_table(spark, tables_dir, "input_folders")))
 
 
+def past_days_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past day again with all refunds known by now and the customers of that day, into a fresh output folder."""
+    return folder_runs.rerun_past_days(read_table(spark, tables_dir, "input_folders"), _layout(spark, "past_days"))
+
+
+def incremental_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each batch day changes in the current summary, orders delivered again with corrections included."""
+    t = load_tables(spark, tables_dir)
+    return incremental.apply_days(spark, t.order_records, t.customers, t.refunds, work_dir(spark, "incremental_sales"))
+
+
 # -- models --------------------------------------------------------------------------
 
 

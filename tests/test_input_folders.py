@@ -8,9 +8,10 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators.customers import customer_export_history
-from tallyspark.plans.folder_runs import run_folders, run_log
+from tallyspark.plans.folder_runs import rerun_past_days, run_folders, run_log
 from tallyspark.plans.history import OutputLayout
 from tallyspark.schemas import INPUT_FOLDERS
 from tallyspark.sources.input_folders import customer_exports
@@ -75,3 +76,45 @@ def test_customer_history(folders):
         ("S1", "C2", D2, None, None, True),
         ("S2", "C1", D1, None, "Rome", True),
     ]
+
+
+def _data_files(folder):
+    return sorted(f"{os.path.relpath(at, folder)}" for at, _, names in os.walk(folder) for n in names if n.startswith("part-"))
+
+
+def test_a_rerun_replaces_the_reports(folders, scratch_dir):
+    out = OutputLayout(scratch_dir)
+    run_folders(folders, out)
+    before = _data_files(out.summary_csv), _data_files(out.rejects_csv)
+    run_folders(folders, out)
+    assert (_data_files(out.summary_csv), _data_files(out.rejects_csv)) == before
+    # Without the negative price nothing is rejected, and no rejects of the earlier run stay.
+    body = F.when(F.col("file_name").startswith("orders_"), F.replace("body", F.lit('"unit_price": -1'), F.lit('"unit_price": 1')))
+    run_folders(folders.withColumn("body", F.coalesce(body, "body")), out)
+    assert _data_files(out.rejects_csv) == [] and _data_files(out.summary_csv) == before[0]
+
+
+def test_past_days_keep_their_customers(spark, folders, scratch_dir):
+    order = json.loads(_orders())[0]
+    more = [
+        # C1 has moved to Lyon on the second morning, whose refunds file is unreadable, and is gone on the third.
+        ("S1", D2, "orders_2025-03-02.json", json.dumps([{**order, "created_at": "2025-03-02 10:00:00"}, {**order, "order_id": "O2", "customer_id": "C2", "created_at": "2025-03-02 10:00:00"}])),
+        ("S1", D3, "refunds.csv", REFUNDS + "R1,O1,-1.25,,2025-03-01 20:00:00\nR2,O1,-0.50,,2025-03-03 20:00:00\n"),
+        ("S1", D3, "orders_2025-03-03.json", json.dumps([order])),
+        ("S2", D2, "orders_2025-03-02.json", _orders(3)),
+    ]
+    replaced = spark.createDataFrame(more, INPUT_FOLDERS)
+    inputs = folders.join(replaced, ["site", "run_date", "file_name"], "left_anti").unionByName(replaced)
+    out = OutputLayout(scratch_dir)
+    run_folders(inputs, out)
+    got = {(r.site, str(r.batch_date), r.city): (r.gross_revenue_eur, r.refunds_eur) for r in rerun_past_days(inputs, out).collect()}
+    assert got == {
+        ("S1", "2025-03-01", "Paris"): (Decimal("5.00"), Decimal("-1.75")),
+        ("S1", "2025-03-02", "Lyon"): (Decimal("5.00"), Decimal("-1.75")),
+        # The second site's export of the second morning is unreadable, so the first one still holds.
+        ("S2", "2025-03-01", "Rome"): (Decimal("8.00"), Decimal("0.00")),
+        ("S2", "2025-03-02", "Rome"): (Decimal("6.00"), Decimal("0.00")),
+    }
+    history = spark.read.parquet(out.daily_city_sales)
+    assert {(r.site, str(r.batch_date), r.city): (r.gross_revenue_eur, r.refunds_eur) for r in history.collect()} == got
+    assert len(_data_files(out.summary_csv)) == 5

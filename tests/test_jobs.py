@@ -79,7 +79,7 @@ def test_rejects_written_and_cleared(spark, scratch_dir):
     assert got.count() == 3
     positive = records.withColumn("items", F.transform("items", lambda x: x.withField("unit_price", F.abs(x["unit_price"]))))
     daily.daily_batch_run(spark, positive, customers, refunds, out, fx.DAY)
-    assert spark.read.option("sep", ";").csv(day_dir).count() == 0
+    assert not [f for f in os.listdir(day_dir) if f.startswith("part-")]
 
 
 def test_backfill_resumes_after_recorded_batches(spark, scratch_dir):
@@ -182,3 +182,22 @@ def test_malformed_folder_publishes_nothing(spark, scratch_dir, wrong):
     with pytest.raises(Exception, match="unreadable"):
         daily.daily_run_from_folder(spark, _folder(scratch_dir + "/in", **wrong), OutputLayout(scratch_dir + "/out"), "2025-03-01")
     assert not os.path.exists(scratch_dir + "/out")
+
+
+def test_superseded_runs_leave_both_histories(spark, scratch_dir):
+    records, customers, refunds = _inputs(spark)
+    out = OutputLayout(scratch_dir + "/out")
+    daily.backfill_batches(spark, records, customers, refunds, out, "append")
+    untouched = os.listdir(history.batch_partition(out.orders_clean, "2025-03-02"))
+    for refund in (refunds, refunds.limit(0)):
+        daily.daily_batch_run(spark, records, customers, refund, out, fx.DAY, history="append")
+    got = {r.batch_date: r for r in daily.remove_superseded_runs(spark, out).collect()}
+    day, other = got[fx.DAY], got[dt.date(2025, 3, 2)]
+    assert (day.runs, day.rows_before, day.rows_after) == (3, 24, 8) and (other.runs, other.rows_before, other.rows_after) == (1, 8, 8)
+    kept = history.read_history(spark, out.orders_clean).where(F.col("batch_date") == F.lit(fx.DAY))
+    assert kept.where("refunds_amount <> 0").count() == 0 and kept.select("run_id").distinct().count() == 1
+    assert history.read_history(spark, out.daily_city_sales).count() == 6
+    assert os.listdir(history.batch_partition(out.orders_clean, "2025-03-02")) == untouched
+    again = daily.remove_superseded_runs(spark, out).collect()
+    assert all((r.runs, r.rows_before, r.net_before) == (1, r.rows_after, r.net_after) for r in again)
+    assert {r.batch_date: r.net_after for r in again} == {d: r.net_after for d, r in got.items()}
