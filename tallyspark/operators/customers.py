@@ -141,3 +141,36 @@ def customer_export_history(exports: DataFrame) -> DataFrame:
         .agg(F.min("run_date").alias("valid_from"), F.max_by("next_date", "no").alias("valid_to"))
         .select("site", "customer_id", "valid_from", "valid_to", "state.city", "state.is_active")
     )
+
+
+def possible_duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Pairs of customer ids that may be one person: the same e-mail, or the same first and nearly the same last name.
+
+    Last names may differ by one character.  Two such names become equal when
+    at most one character is left out of each, so every name is filed under
+    itself and all its shortened forms, and only names in one file are
+    compared.  Pairs are formed between distinct names and e-mails, not rows.
+    """
+    plain = lambda c: F.nullif(F.lower(F.trim(c)), F.lit("")).alias(c)
+    rows = customers.select("customer_id", *map(plain, ("first_name", "last_name", "email", "city"))).distinct()
+    mail = rows.where(F.col("email").isNotNull()).select("customer_id", "email").distinct()
+    named = rows.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).select("customer_id", "first_name", "last_name").distinct()
+
+    def pairs(left: DataFrame, right: DataFrame, keys: list[str], reason: str) -> DataFrame:
+        joined = left.withColumnRenamed("customer_id", "id_a").join(right.withColumnRenamed("customer_id", "id_b"), keys)
+        return joined.where("id_a <> id_b").select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), F.lit(reason).alias("reason"))
+
+    names = named.select("first_name", "last_name").distinct()
+    places = F.sequence(F.lit(1), F.char_length("last_name"))
+    shortened = F.transform(places, lambda i: F.concat(F.substring("last_name", F.lit(1), i - 1), F.substring("last_name", i + 1, F.char_length("last_name"))))
+    filed = names.withColumn("file", F.explode(F.array_distinct(F.array_append(shortened, F.col("last_name")))))
+    close = filed.join(filed.withColumnRenamed("last_name", "other"), ["first_name", "file"])
+    close = close.where(F.levenshtein("last_name", "other") <= 1).select("first_name", "last_name", "other").distinct()
+    similar = named.join(close, ["first_name", "last_name"]).drop("last_name").withColumnRenamed("other", "last_name")
+
+    found = pairs(mail, mail, ["email"], "email").union(pairs(similar, named, ["first_name", "last_name"], "name"))
+    found = found.groupBy("id_a", "id_b").agg(F.bool_or(F.col("reason") == "email").alias("same_email"), F.bool_or(F.col("reason") == "name").alias("similar_name"))
+    cities = rows.where(F.col("city").isNotNull()).groupBy("customer_id").agg(F.collect_set("city").alias("cities"))
+    a, b = (cities.select(F.col("customer_id").alias(f"id_{x}"), F.col("cities").alias(x)) for x in "ab")
+    same_city = F.coalesce(F.arrays_overlap("a", "b"), F.lit(False)).alias("same_city")
+    return found.join(a, "id_a", "left").join(b, "id_b", "left").select("id_a", "id_b", "same_email", "similar_name", same_city)

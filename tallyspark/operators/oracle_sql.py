@@ -785,3 +785,35 @@ SELECT day AS batch_date, date, city, channel, CAST(SUM(o) AS BIGINT) AS orders_
 FROM d GROUP BY 1, 2, 3, 4
 HAVING SUM(o) <> 0 OR SUM(u) <> 0 OR SUM(i) <> 0 OR SUM(g) <> 0 OR SUM(r) <> 0 OR SUM(n) <> 0
 """
+
+CUSTOMER_ORDER_SESSIONS_SQL = f"""
+WITH o AS (SELECT * FROM {OR} WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+ b AS (SELECT *, CASE WHEN created_at <= LAG(created_at) OVER w + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins
+       FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY created_at)),
+ s AS (SELECT *, SUM(begins) OVER (PARTITION BY customer_id ORDER BY created_at) AS session FROM b)
+SELECT customer_id, MIN(created_at) AS session_start, MAX(created_at) AS session_end, CAST(COUNT(*) AS BIGINT) AS orders,
+  CAST(SUM(items_sold) AS BIGINT) AS items_sold, {_money('SUM(gross_revenue)')} AS gross_revenue, {_money('SUM(net_revenue)')} AS net_revenue
+FROM s GROUP BY customer_id, session
+"""
+
+# Exact counts; the sketches estimate them and are exact themselves for small sets.
+WEEKLY_CUSTOMER_TURNOVER_SQL = f"""
+WITH v AS (SELECT DISTINCT city, CAST(date_trunc('week', date) AS DATE) AS week, customer_id FROM {OR}
+           WHERE customer_id IS NOT NULL AND city IS NOT NULL AND date IS NOT NULL),
+ w AS (SELECT city, week, COUNT(*) AS n FROM v GROUP BY 1, 2),
+ k AS (SELECT a.city, a.week, COUNT(*) AS kept FROM v a JOIN v b ON a.city = b.city AND a.customer_id = b.customer_id AND b.week = a.week - 7
+       GROUP BY 1, 2)
+SELECT w.city, w.week, CAST(w.n AS BIGINT) AS customers, CAST(COALESCE(kept, 0) AS BIGINT) AS kept,
+  CAST(w.n - COALESCE(kept, 0) AS BIGINT) AS won, CAST(COALESCE(p.n - COALESCE(kept, 0), 0) AS BIGINT) AS lost
+FROM w LEFT JOIN k USING (city, week) LEFT JOIN w p ON p.city = w.city AND p.week = w.week - 7
+"""
+
+POSSIBLE_DUPLICATE_CUSTOMERS_SQL = """
+WITH c AS (SELECT DISTINCT customer_id AS id, nullif(lower(trim(first_name)), '') AS f, nullif(lower(trim(last_name)), '') AS l,
+             nullif(lower(trim(email)), '') AS e, nullif(lower(trim(city)), '') AS city FROM customers),
+ p AS (SELECT a.id AS id_a, b.id AS id_b, TRUE AS mail, FALSE AS name FROM c a JOIN c b ON a.e = b.e AND a.id < b.id
+       UNION ALL SELECT a.id, b.id, FALSE, TRUE FROM c a JOIN c b ON a.f = b.f AND a.id < b.id AND levenshtein(a.l, b.l) <= 1),
+ same AS (SELECT DISTINCT a.id AS id_a, b.id AS id_b FROM c a JOIN c b ON a.city = b.city AND a.id < b.id)
+SELECT p.id_a, p.id_b, bool_or(mail) AS same_email, bool_or(name) AS similar_name, bool_or(same.id_a IS NOT NULL) AS same_city
+FROM p LEFT JOIN same ON p.id_a = same.id_a AND p.id_b = same.id_b GROUP BY 1, 2
+"""

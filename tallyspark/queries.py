@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import customer_reports, distribution, lines, models, products, quality
 from tallyspark.operators import customers as cust
-from tallyspark.operators import refund_reports, revenue, summary, timeseries
+from tallyspark.operators import refund_reports, revenue, sketches, summary, timeseries
 from tallyspark.plans import daily as jobs
 from tallyspark.plans import folder_runs, history, incremental
 from tallyspark.plans.history import OutputLayout
@@ -56,8 +56,9 @@ def daily_city_sales_keep_first(spark: SparkSession, tables_dir: str) -> DataFra
 
 def rejected_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negatively priced lines of paid records, whatever the customer; also written as one CSV per batch."""
-    rejects = lines.rejected_items(read_table(spark, tables_dir, "order_records"))
-    history.write_rejects_csv(rejects, _layout(spark, "rejected_items"), [])
+    layout = _layout(spark, "rejected_items")
+    rejects = lines.rejected_items(read_table(spark, tables_dir, "order_records")).checkpoint()
+    history.write_rejects_csv(rejects, layout, [])
     return rejects
 
 
@@ -153,8 +154,7 @@ def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _dated_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    order_rev = revenue.order_revenue(t.order_records, t.customers, t.refunds)
-    return products.dated_order_skus(t.order_records, t.customers, order_rev)
+    return products.dated_order_skus(t.order_records, t.customers)
 
 
 def top_skus_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,6 +527,39 @@ def incremental_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.apply_days(spark, t.order_records, t.customers, t.refunds, work_dir(spark, "incremental_sales"))
 
 
+# -- visits, trends and look-alikes ------------------------------------------------------
+
+
+def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's orders grouped into shopping sessions with no pause of more than a day."""
+    return customer_reports.customer_order_sessions(_order_revenue(spark, tables_dir))
+
+
+def order_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-value percentiles of the last 28 days per city and day, from stored daily sketches."""
+    stored = f"{work_dir(spark, 'order_values')}/sketches"
+    sketches.daily_value_sketches(_order_revenue(spark, tables_dir)).write.parquet(stored)
+    return sketches.order_value_trend(spark.read.parquet(stored))
+
+
+def weekly_customer_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers kept, won and lost from week to week in each city, from stored weekly sketches."""
+    stored = f"{work_dir(spark, 'weekly_customers')}/sketches"
+    sketches.weekly_customer_sketches(_order_revenue(spark, tables_dir)).write.parquet(stored)
+    return sketches.weekly_customer_turnover(spark.read.parquet(stored))
+
+
+def sku_basket_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more products bought together in at least 0.5% of all baskets."""
+    t = load_tables(spark, tables_dir)
+    return products.sku_basket_groups(t.order_records, t.customers)
+
+
+def possible_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of customer ids with the same e-mail or nearly the same name."""
+    return cust.possible_duplicate_customers(read_table(spark, tables_dir, "customers"))
+
+
 # -- models --------------------------------------------------------------------------
 
 

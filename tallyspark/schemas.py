@@ -78,6 +78,8 @@ INPUT_TABLES = {
     "order_files": ORDER_FILES,
     "refunds": REFUNDS,
     "input_folders": INPUT_FOLDERS,
+    "store_orders": ORDER_RECORDS,
+    "store_refunds": REFUNDS,
 }
 
 # Column order of the two published relations.

@@ -18,6 +18,8 @@ nor repeats a row:
   micro-batch touched, replacing those partitions of the summary table.
 * ``hourly_orders_stream`` counts orders per creation hour with a watermark
   and closes each hour after a lateness allowance.
+* ``refund_match_stream`` joins orders with their refunds as both arrive and
+  settles an order once its time for a refund is over.
 * ``order_files_ingest_stream`` parses raw day files as they land into a
   records table and a quarantine table, both partitioned by file name, so a
   redelivered file replaces its earlier records (or quarantine entry).
@@ -25,8 +27,12 @@ nor repeats a row:
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyspark.functions import parse_created_at
 from tallyspark.operators.lines import paid_records, rejected_items
@@ -309,3 +315,51 @@ def order_files_ingest_stream(
 
 def present_batches_of(files: DataFrame) -> set:
     return h.present_batches(files, "file_name")
+
+
+# -- orders matched with their refunds -----------------------------------------------------
+
+REFUND_HOURS = 14 * 24
+OUT_OF_ORDER = "1 day"  # how far rows of one stream may lag behind its latest one
+_END = "end of stream"
+
+
+def refund_match_stream(orders: DataFrame, refunds: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Match paid orders with refunds made within ``REFUND_HOURS`` of them.
+
+    Writes order_id, ordered_at, refund_id, refunded_at, amount and outcome:
+    ``refunded`` for each matching pair, ``kept`` for an order and ``unmatched``
+    for a refund that found none.  The slower of the two streams sets the
+    watermark, so either may run ahead.  Once it has passed an order's last
+    refund time the order is settled and leaves the state.  The file sink
+    commits each trigger once, also across restarts.
+    """
+    instant = lambda c: F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), c))
+    paid = paid_records(orders).select("order_id", parse_created_at("created_at").alias("ordered_at")).where(F.col("ordered_at").isNotNull())
+    paid = paid.withColumn("ordered", instant(F.col("ordered_at"))).withWatermark("ordered", OUT_OF_ORDER)
+    given = refunds.select(F.col("order_id").alias("of_order"), "refund_id", F.col("created_at").alias("refunded_at"), "amount")
+    given = given.withColumn("refunded", instant(F.col("refunded_at"))).withWatermark("refunded", OUT_OF_ORDER)
+    in_time = F.expr(f"refunded >= ordered AND refunded <= ordered + INTERVAL {REFUND_HOURS} HOURS")
+    outcome = F.when(F.col("order_id").isNull(), "unmatched").when(F.col("of_order").isNull(), "kept").otherwise("refunded")
+    matched = paid.join(given, (F.col("order_id") == F.col("of_order")) & in_time, "full_outer").select(
+        F.coalesce("order_id", "of_order").alias("order_id"), "ordered_at", "refund_id", "refunded_at", "amount", outcome.alias("outcome")
+    )
+    writer = matched.where(F.col("order_id") != _END).writeStream.format("parquet").option("path", output)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    _run(query, available_now)
+    return query
+
+
+def end_marks(spark: SparkSession, last: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """An order and a refund that never were, far enough after ``last`` to settle all that is open when they arrive."""
+    at = last + dt.timedelta(hours=REFUND_HOURS, days=30)
+    order = (_END, None, None, at.isoformat(" ", "seconds"), "paid", [], at.date(), _END, 0)
+    refund = (_END, _END, Decimal(0), None, at)
+    return tuple(spark.createDataFrame([row], _nullable(schema)) for row, schema in ((order, ORDER_RECORDS), (refund, REFUNDS)))
+
+
+def _nullable(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType) for f in schema.fields])

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("customers", "order_records", "refunds", "order_files")
+TABLES = ("customers", "order_records", "refunds", "order_files", "store_orders", "store_refunds")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
