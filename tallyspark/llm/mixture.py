@@ -23,7 +23,6 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5  # words in the mix, per word in the corpus
 REPEATS = 2
 BINS = 4096
-MAX_SETS = 100_000  # sets of sources that the driver plans for
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -98,6 +97,16 @@ def cheapest_flow(quotas: dict, sets: dict[tuple, int], repeats: int = REPEATS)
     }
 
 
+def words_taken(quotas: dict, sets: dict[tuple, int], repeats: int = REPEATS) -> dict[tuple, int]:
+    """``cheapest_flow``, in which only sources that share documents need a search for paths.
+
+    A source whose documents are all its own takes its quota from them, as far as they reach.
+    """
+    shared = {source for members in sets if len(members) > 1 for source in members}
+    alone = {m: min(round(quotas[m[0]]), repeats * words) for m, words in sets.items() if len(m) == 1 and m[0] not in shared}
+    return alone | cheapest_flow({s: q for s, q in quotas.items() if s in shared}, {m: w for m, w in sets.items() if m not in alone}, repeats)
+
+
 def copies(docs: DataFrame, members=None, quotas=targets, seed: int = 0) -> DataFrame:
     """How often the mix takes each row: doc (the row itself), size, copies, source_size and target.
 
@@ -120,16 +129,14 @@ def copies(docs: DataFrame, members=None, quotas=targets, seed: int = 0) -> Data
         size().alias("size"),
     ).withColumn("bin", F.pmod("draw", F.lit(BINS)).cast("int"))
     binned = rows.groupBy("sources", "bin").agg(F.sum("size").alias("words")).checkpoint()
-    found = binned.groupBy("sources").agg(F.sum("words").alias("words")).limit(MAX_SETS + 1).collect()
-    if len(found) > MAX_SETS:
-        raise ValueError(f"more than {MAX_SETS} sets of sources; name fewer sources to mix")
+    found = binned.groupBy("sources").agg(F.sum("words").alias("words")).collect()  # one row for each set of sources
     sets = {tuple(json.loads(r.sources)): r.words for r in found}
     sizes: dict = {}
     for names, words in sets.items():
         for name in names:
             sizes[name] = sizes.get(name, 0) + words
     wanted = quotas(sizes)
-    flow = cheapest_flow(wanted, sets)
+    flow = words_taken(wanted, sets)
     plan = []
     for r in found:
         names = tuple(json.loads(r.sources))

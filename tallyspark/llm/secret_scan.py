@@ -8,6 +8,8 @@ leaves and the one that enters.  Known harmless parts are left out.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ KNOWN = (
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}"),
 )
 LEAST_VALUE = 12
+PART = 128  # characters over which a window slides at once
 # Character class, window, and the bits per character from which its strings count as random: with a digit, and without.
 # Words joined by signs come close to random letters, so strings with signs but no digit need more.
 CLASSES = (
@@ -38,26 +41,37 @@ ALLOWED = (
 
 
 def highest_entropy(text: Column, window: int) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` consecutive characters."""
+    """The highest Shannon entropy, in bits per character, of any ``window`` consecutive characters.
+
+    Finding a character takes as long as its place is far from the start, so a
+    long text is cut into parts that overlap by less than a window.
+    """
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    following = F.slice(parts, F.lit(2), F.size(parts))
+    whole = F.zip_with(parts, following, lambda part, rest: F.concat(part, F.coalesce(F.substring(rest, 1, window - 1), F.lit(""))))
+    return F.coalesce(F.array_max(F.transform(whole, lambda part: _part_entropy(part, window))), F.lit(0.0))
 
-    def times(part: Column, char: Column) -> Column:
-        return F.char_length(part) - F.char_length(F.replace(part, char, F.lit("")))
 
-    def weight(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
+def _part_entropy(text: Column, window: int) -> Column:
+    """The same for one part; every step counts only the character that leaves and the one that enters."""
+    # What the n-th occurrence of a character adds to the sum of n * log2(n).
+    weights = [n * log2(n) if n else 0.0 for n in range(window + 1)]
+    added = F.array(*[F.lit(b - a) for a, b in zip(weights, weights[1:])])
+    entropy = lambda total: F.lit(log2(window)) - total / window
 
     def slide(state: Column, i: Column) -> Column:
         full = i > window
-        inside = F.substring(text, F.when(full, i - window).otherwise(1), F.when(full, F.lit(window)).otherwise(i - 1))
-        rest = F.when(full, F.substring(inside, F.lit(2), F.lit(window))).otherwise(inside)
-        leaves, enters = times(inside, F.substring(text, i - window, F.lit(1))), times(rest, F.substring(text, i, F.lit(1)))
-        less = F.when(full, weight(leaves) - weight(leaves - 1)).otherwise(0.0)
-        total = state["total"] - less + weight(enters + 1) - weight(enters)
-        entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
+        inside = F.substring(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+        others = lambda char: F.char_length(F.replace(inside, char, F.lit("")))
+        enters, leaves = F.substring(text, i, F.lit(1)), F.substring(text, i - window, F.lit(1))
+        before = F.least(i - 1, F.lit(window)) - others(enters) - F.when(full & (enters == leaves), 1).otherwise(0)
+        less = F.when(full, F.element_at(added, F.lit(window) - others(leaves))).otherwise(0.0)
+        best = F.when(full, F.greatest(state["best"], entropy(state["total"]))).otherwise(0.0)
+        return F.struct((state["total"] - less + F.element_at(added, before + 1)).alias("total"), best.alias("best"))
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, slide, lambda state: state["best"])
+    last = lambda state: F.greatest(state["best"], entropy(state["total"]))
+    return F.when(F.char_length(text) >= window, F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, slide, last)).otherwise(0.0)
 
 
 def _random(text: Column, known: Column, allowed: tuple[str, ...], chars: str, window: int, least: float, least_plain: float) -> Column:

@@ -23,11 +23,11 @@ TITLES = (
     ("female_cyrillic", "Госпожа|госпожа"),
 )
 ONE_TITLE = "(?:" + "|".join(t for _, t in TITLES) + r")(?!\p{L})\.?"
-TITLE = rf"{ONE_TITLE}(?: {ONE_TITLE})*+"  # "Frau Prof. Dr."
+TITLE = rf"{ONE_TITLE}(?: {ONE_TITLE}){{0,5}}+"  # "Frau Prof. Dr."
 # Smith, McDonald, O'Brien, Smith-Jones
 NAME = r"\p{Lu}(?:\p{Ll}+|['’](?=\p{Lu}\p{Ll}))(?:['’-]?\p{Lu}\p{Ll}+)*+(?!\p{L})"
-INITIALS = r"(?:\p{Lu}\.)+"
-GIVEN = rf"(?:{NAME}|{INITIALS})(?: {INITIALS})*"
+INITIALS = r"(?:\p{Lu}\.)++"
+GIVEN = rf"(?:{NAME}|{INITIALS})(?: {INITIALS})*+"
 SURNAME_ALONE = rf"(?:(?:von|van|zu|de|del|di|du|da)(?: (?:der|den|dem|la|las|los))? |[Dd]['’])?{NAME}"
 TITLED = rf"(?<!\p{{L}}){TITLE} (?:{GIVEN} {NAME}|{SURNAME_ALONE})"
 # Country codes; no code begins with another one.
@@ -38,19 +38,22 @@ PHONES = (
     rf"\+1{_DIGIT}{{10}}",
     rf"(?:\+|00)3[34](?: ?\(0\))?{_DIGIT}{{9}}",  # France, Spain
     rf"(?!(?:\+1|(?:\+|00)3[34])){COUNTRY}(?: ?\(0\))?{_DIGIT}{{7,11}}",
-    r"[2-9][0-9]{9}",  # North America, without separators
     r"0[1-9](?<gap>[ .-]?)[0-9]{2}(?:\k<gap>[0-9]{2}){3}",  # France
     r"\(?0[1-9][0-9]{1,4}\)?(?: ?[/-] ?| )(?:[0-9][ -]?){4,8}[0-9]",  # Germany, Britain: area code, number
-    r"[67][0-9]{8}|[6-9][0-9]{2}(?: [0-9]{3}){2}|[89][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2}",  # Spain
+    r"[89][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2}",  # Spain
 )
+# Bare digits, and groups of three as in any large number, are a phone number only behind a word that says so.
+CALL = r"(?<=(?i:tel|tél|phone|fono|fon|mobile|móvil|mobil|handy|cell|fax|call|whatsapp)\.?:?\x20?)"
+BARE = r"[2-9][0-9]{9}|[67][0-9]{8}|[6-9][0-9]{2}(?: [0-9]{3}){2}"  # North America; Spain
 KINDS = (
-    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,30}\.[A-Za-z]{2,63}"),
     ("ipv4", r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"),
     ("card", r"(?<![A-Za-z0-9])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?![A-Za-z0-9])"),
-    ("phone", r"(?<![A-Za-z0-9])(?<![0-9][.,])(?=[+(0-9])(?:" + "|".join(PHONES) + r")(?![A-Za-z0-9]|[.,][0-9])"),
+    ("phone", r"(?<![A-Za-z0-9])(?<![0-9][.,])(?=[+(0-9])(?:" + "|".join(PHONES) + rf"|{CALL}(?:{BARE})" + r")(?![A-Za-z0-9]|[.,][0-9])"),
     ("name", TITLED),
 )
 ANY = "|".join(pattern for _, pattern in KINDS)
+ATTEMPTS_PER_DIGIT = 8
 # Syllables of invented names, and the endings of given names, by script.
 SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ga go ka ke la le li lo ma me mi mo na ne ni no ra re ri ro sa se".split(),
@@ -61,8 +64,8 @@ ENDINGS = {"male_latin": "n", "female_latin": "lia", "any_latin": "ris", "male_c
 
 def kind_of(value: Column) -> Column:
     """Which kind of personal data a matched string is."""
-    out = F.lit("name")
-    for kind, pattern in reversed(KINDS[:-1]):
+    out = F.when(value.rlike("^[+(0-9]"), "phone").otherwise("name")
+    for kind, pattern in reversed(KINDS[:-2]):
         out = F.when(value.rlike(f"^(?:{pattern})$"), kind).otherwise(out)
     return out
 
@@ -124,6 +127,8 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     local = F.concat(_word(digest, 1, 4), F.when(value.rlike("[0-9]@"), F.concat(F.lit("."), _number(digest, 40) % 90 + 10)).otherwise(""))
     # The country code, a leading zero and the digit that tells the kind of line stay.
     country = F.regexp_extract(value, rf"^(?:{COUNTRY}[ .-]?)?(?:\(0\) ?)?\(?0?[1-9]?", 0)
+    # Where real numbers fill their format, later attempts add digits, so that there is always a free one.
+    more = F.substring(F.translate(digest, "abcdef", "273849"), F.lit(40), F.least(F.floor(attempt / ATTEMPTS_PER_DIGIT), F.lit(20)).cast("int"))
     names = F.lit(None).cast("string")
     for style, ending in ENDINGS.items():
         script = style.split("_")[1]
@@ -133,7 +138,7 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         F.when(kind == "email", F.concat(local, F.lit("@"), _word(digest, 20, 3), F.lit(".example")))
         .when(kind == "ipv4", F.concat_ws(".", *[_number(digest, at) % 254 + 1 for at in (1, 5, 9, 13)]))
         .when(kind == "card", _card(value, digest))
-        .when(kind == "phone", F.concat(country, _digits(F.substring(value, F.char_length(country) + 1, F.char_length(value)), digest)))
+        .when(kind == "phone", F.concat(country, _digits(F.substring(value, F.char_length(country) + 1, F.char_length(value)), digest), more))
         .otherwise(F.initcap(names))
     )
 
