@@ -1,11 +1,11 @@
 """Probability of a text under a unigram model of word pieces, over all ways to split it.
 
-The pieces come from an existing tokenizer's vocabulary; how likely each one is
-is learnt from the training documents.  A word can be cut into pieces in many
-ways.  The forward recursion adds up the probabilities of all of them, in log
-space, once per distinct word of the corpus.  A word seen in training is also
-one piece of its own, as likely as it was frequent there.  A text's probability
-is the product over its words and one end mark.
+The pieces come from an existing tokenizer's vocabulary, whose scores also say
+how likely each one is to begin with.  Training adjusts that to the corpus by
+expectation-maximisation: every way to cut a word counts for as much as it is
+likely, and pieces become as likely as they were used.  The forward recursion
+adds up the probabilities of all ways, in log space, once per distinct word of
+the corpus.  A text's probability is the product over its words and one end mark.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
-from math import exp, inf, log
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.exchange import bucket_count, documents, exchange, questions, repeatable, unpack
+from tallyspark.session import checkpoint_dir
 
 END = b"\n"  # the end mark's place among the words, none of which can hold a line break
 LEAD = "▁"  # starts a word in the vocabulary
 HELD_OUT_SHARE = 10
 SMOOTHING = 0.1
+ROUNDS = 2  # of expectation-maximisation
+WORDS_AT_ONCE = 4096
+CELLS_AT_ONCE = 1 << 21  # words times characters of the longest, some 30 bytes each
+KEYS_AT_ONCE = 1 << 16
+_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)  # odd, so that hashes keep all 64 bits
+_SLOT_BITS = 18
 
 
 def piece_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -45,44 +52,117 @@ def _vocabulary(content: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 class Lattice:
-    """All segmentations of a word into pieces of known log-probability."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.known: dict[str, float | None] = {piece[:i]: None for piece in weights for i in range(1, len(piece))}
-        self.known |= weights
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural log of the summed probability; bytes stand in where no piece fits a character."""
-        if word == END:
-            return self.weights[END.decode()]
-        text = LEAD + word.decode()
-        known, size = self.known, len(text)
-        ways: list[list[float]] = [[] for _ in range(size + 1)]
-        ways[0].append(0.0)
-        for i in range(size):
-            terms = ways[i]
-            if len(terms) == 1:
-                here = terms[0]
-            else:
-                top = max(terms)
-                here = top + log(sum([exp(t - top) for t in terms]))
-            j = i + 1
-            score = known.get(text[i:j], inf)
-            if score is inf or score is None:
-                spelled = sum(self.weights[f"<0x{b:02X}>"] for b in text[i].encode())
-                ways[j].append(here + spelled)
-            while score is not inf:
-                if score is not None:
-                    ways[j].append(here + score)
-                j += 1
-                if j > size:
-                    break
-                score = known.get(text[i:j], inf)
-            ways[i] = []
-        terms = ways[size]
-        top = max(terms)
-        return top + log(sum([exp(t - top) for t in terms]))
+    """All ways to cut words into pieces of known log-probability, worked out for many words at once.
+
+    Step j of the recursion looks at the j-th character of every word.  The
+    pieces that can end there are found by the hashes of the last 1, 2, 3...
+    characters.  A character that is no piece itself is spelled by its bytes.
+    """
+
+    def __init__(self, weights: dict[str, float], words: list[str]):
+        self.texts = [LEAD + w for w in words]
+        spelled = {c: [f"<0x{b:02X}>" for b in c.encode()] for c in sorted(set("".join(self.texts)) - weights.keys())}
+        whole = [p for p in weights if p != END.decode() and not _is_byte(p)]
+        self.parts = [[p] for p in whole] + [*spelled.values()]
+        self.worth = np.array([weights[p] for p in whole] + [sum(weights[b] for b in bs) for bs in spelled.values()])
+        names = np.array([*whole, *spelled])
+        self.longest = names.dtype.itemsize // 4
+        self.keys = np.zeros(len(names), np.uint64)
+        for column in names.view(np.uint32).reshape(len(names), -1).T:
+            self.keys = np.where(column > 0, self.keys * _BASE + column * _SPREAD, self.keys)
+        self.powers = np.cumprod(np.full(self.longest, _BASE))[::-1, None]
+        slot = self._slot(self.keys)
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self.slots[slot] = np.arange(len(names))
+        crowded = np.flatnonzero(self.slots[slot] != np.arange(len(names)))  # another piece has their slot
+        self.crowded = np.append(crowded[np.argsort(self.keys[crowded])], 0)
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+    def _ending(self, path: np.ndarray, alive: np.ndarray, backwards: bool = False):
+        """For each step j the pieces that end behind j characters: where they start, word, piece.
+
+        ``path`` has the hashes of all beginnings, below as many empty rows as the longest piece is long.
+        """
+        pad, last = self.longest, len(alive) - 1
+        windows = np.lib.stride_tricks.sliding_window_view(path, pad, axis=0).transpose(0, 2, 1)
+        several = max(1, KEYS_AT_ONCE // (pad * path.shape[1]))
+        firsts = range(1, last + 1, several)
+        for first in reversed(firsts) if backwards else firsts:
+            end, n = min(first + several, last + 1), alive[first]
+            reach = min(pad, end - 1)  # no piece starts before the word
+            key = (path[first + pad : end + pad, None, :n] - windows[first:end, pad - reach :, :n] * self.powers[-reach:]).ravel()
+            piece = self.slots[self._slot(key)]
+            at = np.flatnonzero(piece >= 0)
+            piece, key = piece[at], key[at]
+            other = np.flatnonzero(self.keys[piece] != key)
+            piece[other] = self.crowded[np.searchsorted(self.keys[self.crowded[:-1]], key[other])]
+            right = np.flatnonzero(self.keys[piece] == key)
+            place, word = np.divmod(at[right], n)
+            step, back = np.divmod(place, reach)
+            start, piece = step + back + (first - reach), piece[right]
+            if reach > first:
+                inside = start >= 0
+                step, start, word, piece = step[inside], start[inside], word[inside], piece[inside]
+            cuts = np.searchsorted(step, np.arange(end - first + 1)).tolist()
+            steps = range(end - first)
+            for i in reversed(steps) if backwards else steps:
+                here = slice(cuts[i], cuts[i + 1])
+                yield first + i, start[here], word[here], piece[here]
+
+    def _batches(self):
+        """Words of like length together, the longest first: their places, lengths, hashes and forward sums."""
+        length = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
+        order = np.argsort(-length, kind="stable")
+        at = 0
+        while at < len(order):
+            longest = length[order[at]]
+            batch = order[at : at + max(1, min(WORDS_AT_ONCE, CELLS_AT_ONCE // longest))]
+            at += len(batch)
+            sizes = length[batch]
+            codes = np.zeros((longest, len(batch)), np.uint32)
+            text = np.frombuffer("".join([self.texts[i] for i in batch]).encode("utf-32-le"), np.uint32)
+            word = np.repeat(np.arange(len(batch)), sizes)
+            codes[np.arange(len(text)) - (np.cumsum(sizes) - sizes)[word], word] = text
+            path, total = np.zeros((self.longest + longest + 1, len(batch)), np.uint64), np.zeros((longest + 1, len(batch)))
+            for j, column in enumerate(codes, self.longest + 1):
+                path[j] = path[j - 1] * _BASE + column * _SPREAD
+            alive = np.searchsorted(-sizes, -np.arange(longest + 1), side="right")
+            for j, start, word, piece in self._ending(path, alive):
+                term = total[start, word] + self.worth[piece]
+                top = np.full(alive[j], -np.inf)
+                np.maximum.at(top, word, term)
+                total[j, : alive[j]] = top + np.log(np.bincount(word, np.exp(term - top[word]), alive[j]))
+            yield batch, sizes, alive, path, total
+
+    def log_probabilities(self) -> np.ndarray:
+        """Natural log of each word's probability, summed over all ways to cut it."""
+        out = np.zeros(len(self.texts))
+        for batch, sizes, _, _, total in self._batches():
+            out[batch] = total[sizes, np.arange(len(batch))]
+        return out
+
+    def uses(self, counts: np.ndarray) -> dict[str, float]:
+        """How often each piece is expected in the words, each of which occurs ``counts`` times."""
+        used = np.zeros(len(self.worth))
+        for batch, sizes, alive, path, total in self._batches():
+            flow = np.zeros(total.shape)  # how often a cut is expected at each place
+            flow[sizes, np.arange(len(batch))] = counts[batch]
+            for j, start, word, piece in self._ending(path, alive, backwards=True):
+                share = flow[j, word] * np.exp(total[start, word] + self.worth[piece] - total[j, word])
+                flow[start, word] += share
+                np.add.at(used, piece, share)
+        out: dict[str, float] = {}
+        for i in np.flatnonzero(used):
+            for part in self.parts[i]:
+                out[part] = out.get(part, 0.0) + float(used[i])
+        return out
+
+
+def _is_byte(piece: str) -> bool:
+    return len(piece) == 6 and piece.startswith("<0x")
 
 
 def _coded(block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -120,36 +200,49 @@ def _summed(parts: list[pa.Table]) -> dict[bytes, int]:
     return total
 
 
-def train(docs: DataFrame, vocabulary: bytes) -> tuple[Lattice, int, int]:
-    """Piece weights, number of training tokens, and number of distinct ones.
+def first_weights(vocabulary: bytes) -> dict[str, float]:
+    """Log-probability of each piece before any training: inverse to its rank by the vocabulary's own scores."""
+    pieces = _vocabulary(vocabulary)
+    names = {pieces.id_to_piece(i): pieces.get_score(i) for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i))}
+    ranked = sorted(names, key=lambda p: (_is_byte(p), -names[p], p))
+    return _normalised({p: 1 / (rank + 10) for rank, p in enumerate(ranked)} | {END.decode(): 0.01})
+
+
+def _normalised(uses: dict[str, float]) -> dict[str, float]:
+    mass = sum(uses.values())
+    return {p: log(n / mass) for p, n in uses.items()}
 
-    Each distinct training word is cut by the vocabulary's own tokenizer and
-    counts as often as it occurs; what reaches the driver is one sum per piece.
+
+def train(docs: DataFrame, vocabulary: bytes, rounds: int = ROUNDS) -> tuple[dict[str, float], int, int]:
+    """Log-probability of each piece, number of training tokens, and number of distinct ones.
+
+    Each distinct training word is worked on once a round and counts as often
+    as it occurs; what reaches the driver is one sum per piece.
     """
 
     def count(group):
         total = {w: n for w, n in _summed([unpack(x) for x in group["data"].to_pylist()]).items() if n}
-        pieces = _vocabulary(vocabulary)
-        words, weight = [w.decode() for w in total if w != END], [n for w, n in total.items() if w != END]
-        cut = pieces.encode(words, num_threads=1)
-        ids = np.fromiter((i for x in cut for i in x), np.int64)
-        sums = np.bincount(ids, np.repeat(weight, [len(x) for x in cut]), pieces.get_piece_size()) if len(ids) else np.zeros(0)
-        at = np.flatnonzero(sums)
-        named = {"tokens": sum(total.values()), "distinct": len(total), "end": total.get(END, 0)}
-        names = [*named, *(pieces.id_to_piece(int(i)) for i in at)]
-        return pa.table({"kind": pa.array([*["total"] * 3, *["piece"] * len(at)]), "name": names, "n": pa.array([*named.values(), *sums[at]], pa.float64())})
+        return pa.table({"word": pa.array([*total], pa.binary()), "n": pa.array([*total.values()], pa.int64())})
 
+    docs = documents(docs)
     buckets = bucket_count(docs)
-    asked = questions(docs, _asker(buckets), buckets)
-    sums = asked.groupBy("bucket").applyInArrow(count, "kind string, name string, n double").groupBy("kind", "name").agg(F.sum("n").alias("n"))
-    rows = sums.collect()  # one row per piece of the vocabulary
-    total = {"tokens": 0.0, "distinct": 0.0, "end": 0.0} | {r.name: r.n for r in rows if r.kind == "total"}
-    counts = {r.name: r.n for r in rows if r.kind == "piece"}
-    pieces = _vocabulary(vocabulary)
-    names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i))]
-    smooth = {p: counts.get(p, 0) + SMOOTHING for p in names} | {END.decode(): total["end"] + SMOOTHING}
-    mass = sum(smooth.values())
-    return Lattice({p: log(n / mass) for p, n in smooth.items()}), int(total["tokens"]), int(total["distinct"])
+    checkpoint_dir(docs.sparkSession)
+    counted = questions(docs, _asker(buckets), buckets).groupBy("bucket").applyInArrow(count, "word binary, n long").checkpoint()
+    total = counted.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(F.col("word") == F.lit(END), F.col("n"))).alias("ends")).first()
+    weights = first_weights(vocabulary)
+    for _ in range(rounds):
+
+        def expect(batches, weights=weights):
+            rows = [(w.decode(), n) for b in batches for w, n in zip(b["word"].to_pylist(), b["n"].to_pylist()) if w != END]
+            if rows:
+                words, counts = zip(*rows)
+                uses = Lattice(weights, list(words)).uses(np.array(counts, float))
+                yield pa.record_batch([pa.array([*uses]), pa.array([*uses.values()])], names=["piece", "n"])
+
+        sums = counted.mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        uses = {r.piece: r.n for r in sums.collect()} | {END.decode(): total.ends or 0}  # one row per piece of the vocabulary
+        weights = _normalised({p: uses.get(p, 0) + SMOOTHING for p in weights})
+    return weights, total.tokens or 0, total.words
 
 
 def score(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -163,17 +256,15 @@ def score(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     with open(vocabulary_path or piece_file(), "rb") as f:
         vocabulary = f.read()
     docs = repeatable(documents(docs))
-    lattice, tokens, distinct = train(docs, vocabulary)
-    weights, buckets = lattice.weights, bucket_count(docs)
-    new = (distinct + 1) / (tokens + distinct + 1)  # how likely a token is one not seen before (Witten-Bell)
+    weights, tokens, distinct = train(docs, vocabulary)
+    buckets = bucket_count(docs)
 
     def answer(parts):
         parts = list(parts)
-        lattice, count = Lattice(weights), _summed(parts)
-        spelled = np.array([lattice.log_probability(word) for word in count]) + log(new)
-        seen = np.fromiter(count.values(), float, len(count)) * (1 - new) / max(tokens, 1)
-        with np.errstate(divide="ignore"):
-            worth = dict(zip(count, np.logaddexp(spelled, np.log(seen)) / log(10)))
+        count = _summed(parts)
+        words = [w for w in count if w != END]
+        worth = dict(zip(words, Lattice(weights, [w.decode() for w in words]).log_probabilities() / log(10)))
+        worth[END] = weights[END.decode()] / log(10)
         for part in parts:
             words = part["word"].to_pylist()
             yield pa.table({"count": [count[w] for w in words], "worth": [worth[w] for w in words]})
