@@ -10,8 +10,10 @@ share the whole path hang below one node at least ``window`` words deep, which
 is a repeat.  Where many suffixes share their first words, a longer part of the
 path, thus a longer prefix, divides them further.
 
-Two different passages share a path by chance with a probability of 2**-64,
-or 2**-48 if they begin with the same words.
+Suffixes whose paths are equal must also agree in a 32-bit check, made of the
+bits of both hashes that the path has no room for.  Two different passages pass
+for one by chance with a probability of 2**-96, or 2**-64 if their first words
+are the same: no more than a few in 10**13 passages.
 """
 
 from __future__ import annotations
@@ -46,19 +48,33 @@ def _passage_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return x ^ (x >> np.uint64(32))
 
 
-def _suffixes(texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words per text; where suffixes of ``window`` words or more start, counted over all texts; their paths."""
+def _suffixes(texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text; where suffixes of ``window`` words or more start, counted over all texts; their paths and checks."""
     digest = xxhash.xxh3_64_intdigest
     hashes = [np.array([digest(w) for w in text.encode().split()], np.uint64) for text in texts]
     sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
     if sizes.max(initial=0) < window:
-        return sizes, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return sizes, np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint32)
     hashes = np.concatenate(hashes)
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hashes))
     starts = np.flatnonzero(room >= window)
-    high = _passage_hashes(hashes, min(PREFIX_WORDS, window))[starts] >> np.uint64(64 - PREFIX_BITS)
-    low = _passage_hashes(hashes, window)[starts] >> np.uint64(PREFIX_BITS)
-    return sizes, starts, (high << np.uint64(64 - PREFIX_BITS)) | low
+    high = _passage_hashes(hashes, min(PREFIX_WORDS, window))[starts]
+    low = _passage_hashes(hashes, window)[starts]
+    rest = np.uint64(64 - PREFIX_BITS)
+    path = (high >> rest << rest) | (low >> np.uint64(PREFIX_BITS))
+    check = (high.astype(np.uint32) << np.uint32(PREFIX_BITS)) | (low & np.uint64((1 << PREFIX_BITS) - 1)).astype(np.uint32)
+    return sizes, starts, path, check
+
+
+def _nodes(paths: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their paths, and where each distinct passage begins in that order."""
+    order = np.argsort(paths)
+    path, check = paths[order], checks[order]
+    new = np.diff(path) != 0
+    if np.any(~new & (np.diff(check) != 0)):  # different passages on one path
+        order = np.lexsort((checks, paths))
+        new = (np.diff(paths[order]) != 0) | (np.diff(checks[order]) != 0)
+    return order, np.flatnonzero(np.r_[True, new]) if len(order) else order
 
 
 def _cuts(counts: dict[int, int], most: int) -> np.ndarray:
@@ -96,20 +112,22 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
     cuts = _cuts({r.prefix: r.n for r in counted.collect()}, group_suffixes)  # at most 2**PREFIX_BITS rows
 
     def ask(block):
-        paths, n = np.unique(_suffixes(block["text"].to_pylist(), window)[2], return_counts=True)
+        _, _, paths, checks = _suffixes(block["text"].to_pylist(), window)
+        order, first = _nodes(paths, checks)
+        again = np.diff(first, append=len(order)) > 1
+        paths, checks = paths[order[first]], checks[order[first]]
         ends = np.r_[0, np.searchsorted(paths, cuts), len(paths)]
         for group, (a, b) in enumerate(zip(ends, ends[1:])):
             if a < b:
-                yield group, pa.table({"path": paths[a:b], "again": pa.array(n[a:b] > 1)})
+                yield group, pa.table({"path": paths[a:b], "check": checks[a:b], "again": pa.array(again[a:b])})
 
     def answer(subtree):
         subtree = list(subtree)
         paths = np.concatenate([part["path"].to_numpy() for part in subtree])
-        order = np.argsort(paths, kind="stable")
-        same = np.diff(paths[order]) == 0
+        order, first = _nodes(paths, np.concatenate([part["check"].to_numpy() for part in subtree]))
+        below = np.diff(first, append=len(order))
         deep = np.zeros(len(paths), bool)
-        deep[order[1:]] |= same
-        deep[order[:-1]] |= same
+        deep[order] = np.repeat(below > 1, below)
         at = 0
         for part in subtree:
             yield pa.table({"deep": pa.array(deep[at : at + len(part)] | part["again"].to_numpy())})
@@ -117,9 +135,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
 
     def finish(block, answers):
         texts = block["text"].to_pylist()
-        sizes, starts, paths = _suffixes(texts, window)
+        sizes, starts, paths, checks = _suffixes(texts, window)
         known = np.concatenate([answers[g]["deep"].to_numpy() for g in sorted(answers)]) if answers else np.zeros(0, bool)
-        repeated = starts[known[np.unique(paths, return_inverse=True)[1]]] if len(paths) else starts
+        order, first = _nodes(paths, checks)
+        repeated = starts[order[np.repeat(known, np.diff(first, append=len(order)))]]
         edges = np.cumsum(np.r_[0, sizes])
         change = np.zeros(edges[-1] + 1, np.int64)
         np.add.at(change, repeated, 1)
