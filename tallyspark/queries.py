@@ -28,7 +28,6 @@ from tallyspark.sources.input_folders import customer_exports
 # scheduled entry point.  Deployments pass their own.
 EXAMPLE_BATCH_DAY = dt.date(2025, 9, 15)
 EXAMPLE_RERUN_DAY = dt.date(2025, 9, 20)
-EXAMPLE_RUN_DATE = dt.date(2025, 9, 16)
 
 
 def _order_revenue(spark: SparkSession, tables_dir: str, duplicates: str = "merge", **kw) -> DataFrame:
@@ -417,8 +416,8 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, day: dt.date | str = E
 
 
 def scheduled_previous_day_run(spark: SparkSession, tables_dir: str,
-                               run_date: dt.date | str | None = EXAMPLE_RUN_DATE) -> DataFrame:
-    """The scheduled entry point: process the day before the run date."""
+                               run_date: dt.date | str | None = None) -> DataFrame:
+    """The scheduled entry point: process the day before the run date, which is today unless given."""
     t = load_tables(spark, tables_dir)
     out = _layout(spark, "scheduled_run")
     return jobs.scheduled_previous_day_run(spark, t.order_records, t.customers, t.refunds, out, run_date)
