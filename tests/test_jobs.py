@@ -70,6 +70,16 @@ def test_replace_batch_keeps_one_copy_and_clears_empty_rerun(spark, scratch_dir)
     assert history.read_history(spark, out.orders_clean).where(F.col("batch_date") == F.lit(fx.DAY)).count() == 0
 
 
+def test_only_partitions_with_earlier_rows_are_cleared(spark, scratch_dir):
+    """A value that never had rows costs no write and leaves no folder."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, n int")
+    path = scratch_dir + "/table"
+    history.write_partitioned(rows, path, ["a", "b", "c"], "replace_batch", key="name")
+    assert not os.path.exists(path + "/name=c")
+    history.write_partitioned(rows.where("n = 1"), path, ["a", "b", "c"], "replace_batch", key="name")
+    assert [tuple(r) for r in history.read_history(spark, path).select("name", "n").collect()] == [("a", 1)]
+
+
 def test_rejects_written_and_cleared(spark, scratch_dir):
     records, customers, refunds = _inputs(spark)
     out = OutputLayout(scratch_dir + "/out")
