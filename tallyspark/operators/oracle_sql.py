@@ -722,8 +722,10 @@ ORDER_FILES_BACKFILL_SQL = daily_city_sales_sql(order_revenue_sql(PARSE_ORDER_FI
 
 DAILY_BATCH_RUN_FROM_FILES_SQL = f"""
 SELECT * FROM ({ORDER_FILES_BACKFILL_SQL})
-WHERE batch_date = (SELECT MIN(CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[_.]', 1) AS DATE))
-                    FROM order_files)
+WHERE batch_date = (
+  SELECT COALESCE(MIN(day) FILTER (WHERE unreadable = 0), MIN(day)) FROM (
+    SELECT TRY_CAST(regexp_extract(file_name, '^orders_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[_.]', 1) AS DATE) AS day, COUNT(reason) AS unreadable
+    FROM ({_CHECKED_FILES}) GROUP BY 1))
 """
 
 ORPHAN_REFUNDS_SQL = f"""
