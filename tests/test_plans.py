@@ -40,6 +40,10 @@ def test_paid_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(payment_status,paid)" in plan
 
 
+def test_product_pairs_compute_their_baskets_once(spark, small_dir):
+    assert "payment_status" not in _plan(queries.sku_pair_affinity(spark, small_dir))
+
+
 def test_top_k_uses_group_limit(spark, small_dir):
     plan = _plan(queries.top_customers_by_city(spark, small_dir))
     assert "WindowGroupLimit" in plan
