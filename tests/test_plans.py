@@ -40,6 +40,11 @@ def test_paid_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(payment_status,paid)" in plan
 
 
+@pytest.mark.parametrize("name", ["customer_segments_kmeans"])
+def test_models_compute_their_orders_once(spark, small_dir, name):
+    assert "payment_status" not in _plan(getattr(queries, name)(spark, small_dir))
+
+
 def test_product_pairs_compute_their_baskets_once(spark, small_dir):
     assert "payment_status" not in _plan(queries.sku_pair_affinity(spark, small_dir))
 
