@@ -40,7 +40,7 @@ def test_paid_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(payment_status,paid)" in plan
 
 
-@pytest.mark.parametrize("name", ["customer_segments_kmeans"])
+@pytest.mark.parametrize("name", ["customer_segments_kmeans", "refund_risk_model"])
 def test_models_compute_their_orders_once(spark, small_dir, name):
     assert "payment_status" not in _plan(getattr(queries, name)(spark, small_dir))
 
