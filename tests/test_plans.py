@@ -7,6 +7,8 @@ import inspect
 import pytest
 
 from tallyspark import queries
+from tallyspark.operators import revenue
+from tests import fixtures as fx
 
 BATCH_QUERIES = sorted(
     name
@@ -40,6 +42,12 @@ def test_paid_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(payment_status,paid)" in plan
 
 
+def test_first_records_are_chosen_without_their_baskets(spark):
+    """What stands above the shuffle no longer knows the basket."""
+    plan = _plan(revenue.record_contributions(fx.order_records(spark), "keep_first"))
+    assert "Exchange" in plan and "items#" not in plan.split("Exchange")[0]
+
+
 @pytest.mark.parametrize("name", ["customer_segments_kmeans", "refund_risk_model"])
 def test_models_compute_their_orders_once(spark, small_dir, name):
     assert "payment_status" not in _plan(getattr(queries, name)(spark, small_dir))
