@@ -25,7 +25,7 @@ from tallyspark.functions import money
 from tallyspark.operators.revenue import order_revenue
 from tallyspark.plans import history as h
 from tallyspark.schemas import SUMMARY_COLUMNS
-from tallyspark.session import checkpoint_dir
+from tallyspark.session import checkpoint_dir, stored
 
 GROUP = ["date", "city", "channel"]
 SUMS = {"items_sold": "items_sold", "gross_revenue_eur": "gross_revenue", "refunds_eur": "refunds_amount", "net_revenue_eur": "net_revenue"}
@@ -98,7 +98,7 @@ def apply_days(spark: SparkSession, records: DataFrame, customers: DataFrame, re
             .drop("n")
         )
     orders = order_revenue(records, customers, refunds, "keep_first")
-    changes = order_changes(delivered, orders, standing).checkpoint()
+    changes = stored(order_changes(delivered, orders, standing), "order_changes")
     summary = summary_changes(changes, earlier).checkpoint()
     h.write_partitioned(changes, log, days, "replace_batch")
 
