@@ -18,6 +18,9 @@ CHECKED = sorted(
     and hasattr(oracle_sql, f"{name.upper()}_SQL")
 )
 
+# The scheduled run takes the day before today unless it is given another date; the tables hold this one.
+ARGUMENTS = {"scheduled_previous_day_run": ["2025-09-16"]}
+
 
 def test_most_reports_have_sql():
     assert len(CHECKED) >= 45
@@ -25,12 +28,12 @@ def test_most_reports_have_sql():
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_report_matches_sql_medium(spark, medium_dir, name):
-    df = getattr(queries, name)(spark, medium_dir)
+    df = getattr(queries, name)(spark, medium_dir, *ARGUMENTS.get(name, []))
     assert_matches_sql(df, getattr(oracle_sql, f"{name.upper()}_SQL"), medium_dir)
 
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_report_matches_sql_odd(spark, data_root, name):
     odd = f"{data_root}/odd"
-    df = getattr(queries, name)(spark, odd)
+    df = getattr(queries, name)(spark, odd, *ARGUMENTS.get(name, []))
     assert_matches_sql(df, getattr(oracle_sql, f"{name.upper()}_SQL"), odd)
