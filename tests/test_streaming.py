@@ -132,3 +132,14 @@ def test_dedup_stream_takes_a_day_in_many_triggers(spark, scratch_dir):
         _feed(scratch_dir, landing, i, 1_000_000 + 100 * i)
         jobs.order_dedup_stream(jobs.read_record_stream(spark, landing, 1), out, ckpt)
     _same(jobs.read_first_paid_orders(spark, out), revenue.first_paid_records(records.unionByName(later)))
+
+
+def test_dedup_stream_keeps_its_keys_by_day(spark, scratch_dir):
+    """A trigger can then read the keys of its own days alone."""
+    _land_days(spark, scratch_dir)
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "orders", "ckpt"))
+    _two_runs(scratch_dir, landing, lambda: jobs.order_dedup_stream(jobs.read_record_stream(spark, landing, 1), out, ckpt))
+    for epoch, day in enumerate(["2025-03-01", "2025-03-02"]):
+        kept = os.listdir(os.path.join(out, "_emitted_keys", f"epoch={epoch}"))
+        assert [name for name in kept if name.startswith("batch_date=")] == [f"batch_date={day}"]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
