@@ -95,6 +95,6 @@ def test_hot_customer_partition_is_split(spark, medium_dir):
                 spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["sku_daily_units"])
+@pytest.mark.parametrize("name", ["sku_daily_units", "top_skus_by_month"])
 def test_dated_products_read_their_orders_once(spark, small_dir, name):
     assert _plan(getattr(queries, name)(spark, small_dir)).count("EqualTo(payment_status,paid)") == 1
