@@ -135,12 +135,16 @@ def duplicate_order_records(records: DataFrame) -> DataFrame:
 
 
 def order_ids_in_several_batches(records: DataFrame) -> DataFrame:
-    """Order ids delivered on more than one batch day."""
+    """Order ids delivered on more than one batch day.
+
+    An order's few batch days are gathered as a set, which takes one shuffle
+    where a distinct count takes two.
+    """
     return (
         records.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.count_distinct("batch_date").alias("batches"),
+            F.size(F.collect_set("batch_date")).cast("bigint").alias("batches"),
             F.min("batch_date").alias("first_batch"),
             F.max("batch_date").alias("last_batch"),
             F.count(F.lit(1)).alias("records"),

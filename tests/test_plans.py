@@ -98,3 +98,7 @@ def test_hot_customer_partition_is_split(spark, medium_dir):
 @pytest.mark.parametrize("name", ["sku_daily_units", "top_skus_by_month"])
 def test_dated_products_read_their_orders_once(spark, small_dir, name):
     assert _plan(getattr(queries, name)(spark, small_dir)).count("EqualTo(payment_status,paid)") == 1
+
+
+def test_orders_in_several_batches_take_one_shuffle(spark, small_dir):
+    assert _plan(queries.order_ids_in_several_batches(spark, small_dir)).count("Exchange") == 1
