@@ -102,3 +102,9 @@ def test_dated_products_read_their_orders_once(spark, small_dir, name):
 
 def test_orders_in_several_batches_take_one_shuffle(spark, small_dir):
     assert _plan(queries.order_ids_in_several_batches(spark, small_dir)).count("Exchange") == 1
+
+
+def test_records_are_sorted_after_their_shuffle(spark, small_dir):
+    """A task sorts its share of the orders, not all the records it has read."""
+    below = _plan(queries.paid_orders_keep_first(spark, small_dir)).split("Exchange")[1]
+    assert "Sort" not in below
