@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import money, money_sum0
+from tallyspark.session import stored
 
 
 def daily_net(order_rev: DataFrame, *keys: str) -> DataFrame:
@@ -126,7 +127,7 @@ def daily_net_forecast(order_rev: DataFrame, horizon: int = 7, weeks: int = 4) -
     weekday gets null.  ``based_on_days`` tells how many of those days had
     orders.
     """
-    daily = daily_net(order_rev, "city", "channel")
+    daily = stored(daily_net(order_rev, "city", "channel"), "daily_net")  # read three times below
     last_day = daily.select(F.max("date")).scalar()
     series = daily.groupBy("city", "channel").agg(F.min("date").alias("first_date"))
     future = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")).select(

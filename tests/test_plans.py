@@ -108,3 +108,7 @@ def test_records_are_sorted_after_their_shuffle(spark, small_dir):
     """A task sorts its share of the orders, not all the records it has read."""
     below = _plan(queries.paid_orders_keep_first(spark, small_dir)).split("Exchange")[1]
     assert "Sort" not in below
+
+
+def test_forecast_computes_its_daily_totals_once(spark, small_dir):
+    assert "payment_status" not in _plan(queries.daily_net_forecast(spark, small_dir))
