@@ -86,7 +86,7 @@ def test_hot_customer_partition_is_split(spark, medium_dir):
         records = t.order_records.repartition(8)
         df = revenue.surviving_record_contributions(records, t.customers)
         df.collect()
-        assert "SortMergeJoin(skew=true)" in _plan(df)
+        assert "ShuffledHashJoin(skew=true)" in _plan(df)
     finally:
         for k, v in saved.items():
             if v is None:
@@ -112,3 +112,27 @@ def test_records_are_sorted_after_their_shuffle(spark, small_dir):
 
 def test_forecast_computes_its_daily_totals_once(spark, small_dir):
     assert "payment_status" not in _plan(queries.daily_net_forecast(spark, small_dir))
+
+
+ORDER_REPORTS = {
+    "invalid_created_at": queries.invalid_created_at,
+}
+
+
+@pytest.mark.parametrize("name", ORDER_REPORTS)
+def test_records_are_not_sorted_to_find_their_customer(spark, medium_dir, name):
+    """Customers too many to broadcast are hashed, and the records pass by."""
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        df = ORDER_REPORTS[name](spark, medium_dir)
+        df.collect()
+        assert "ShuffledHashJoin [customer_id" in _plan(df).split("Initial Plan")[0]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
