@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -114,6 +115,13 @@ def test_forecast_computes_its_daily_totals_once(spark, small_dir):
     assert "payment_status" not in _plan(queries.daily_net_forecast(spark, small_dir))
 
 
+@pytest.mark.parametrize("name", ["sku_daily_units", "top_skus_by_month"])
+def test_products_keep_no_row_per_order(spark, small_dir, name):
+    """Aggregates hold one row per product and period, however many orders there are."""
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", _plan(getattr(queries, name)(spark, small_dir)))
+    assert keys and not any("order_id" in k for k in keys)
+
+
 ORDER_REPORTS = {
     "invalid_created_at": queries.invalid_created_at,
 }
