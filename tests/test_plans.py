@@ -124,6 +124,7 @@ def test_products_keep_no_row_per_order(spark, small_dir, name):
 
 ORDER_REPORTS = {
     "invalid_created_at": queries.invalid_created_at,
+    "approx_order_value_quantiles": queries.approx_order_value_quantiles,
 }
 
 
