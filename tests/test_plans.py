@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tallyspark import queries
-from tallyspark.operators import revenue
+from tallyspark.operators import revenue, sketches
 from tests import fixtures as fx
 
 BATCH_QUERIES = sorted(
@@ -125,6 +125,7 @@ def test_products_keep_no_row_per_order(spark, small_dir, name):
 ORDER_REPORTS = {
     "invalid_created_at": queries.invalid_created_at,
     "approx_order_value_quantiles": queries.approx_order_value_quantiles,
+    "daily_value_sketches": lambda spark, tables: sketches.daily_value_sketches(queries.order_revenue(spark, tables)),
 }
 
 
