@@ -143,3 +143,17 @@ def test_dedup_stream_keeps_its_keys_by_day(spark, scratch_dir):
         kept = os.listdir(os.path.join(out, "_emitted_keys", f"epoch={epoch}"))
         assert [name for name in kept if name.startswith("batch_date=")] == [f"batch_date={day}"]
     assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
+def test_state_is_kept_in_few_partitions(spark, scratch_dir):
+    """A session made for large shuffles does not spread a stream's state over as many files."""
+    fx.order_records(spark).write.parquet(f"{scratch_dir}/landing")
+    before = spark.conf.get(jobs.SHUFFLE_PARTITIONS)
+    spark.conf.set(jobs.SHUFFLE_PARTITIONS, "64")
+    try:
+        query = jobs.hourly_orders_stream(jobs.read_record_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+        assert spark.conf.get(jobs.SHUFFLE_PARTITIONS) == "64"
+    finally:
+        spark.conf.set(jobs.SHUFFLE_PARTITIONS, before)
+    states = query.lastProgress["stateOperators"]
+    assert states and all(s["numShufflePartitions"] <= 16 for s in states)
